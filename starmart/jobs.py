@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import audits, reports
 from starmart.plans import bronze as bronze_plan
 from starmart.plans import mart as mart_plan
 from starmart.plans import silver as silver_plan
@@ -88,3 +89,191 @@ def comparison_mart(spark: SparkSession, folder: str) -> DataFrame:
 def map_extract(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return star.map_extract(s.fact, s.company, s.industry, s.location, s.date)
+
+
+# ---------------------------------------------------------------- mart reports
+
+
+def mart_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mart_slice(comparison_mart(spark, folder))
+
+
+def sector_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sector_comparison(comparison_mart(spark, folder))
+
+
+def sector_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sector_concentration(comparison_mart(spark, folder))
+
+
+def focus_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.focus_ratio(comparison_mart(spark, folder))
+
+
+def onset_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.onset_lag(comparison_mart(spark, folder))
+
+
+def quarter_over_quarter_change(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.quarter_over_quarter_change(comparison_mart(spark, folder))
+
+
+def cumulative_layoffs_by_scope(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cumulative_layoffs_by_scope(comparison_mart(spark, folder))
+
+
+def top_industries_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_industries_per_quarter(comparison_mart(spark, folder))
+
+
+def focus_country_mart(spark: SparkSession, folder: str, focus: str = mart_plan.FOCUS_COUNTRY) -> DataFrame:
+    return mart_plan.comparison_mart(silver_standardized(spark, folder), focus)
+
+
+def approx_companies_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    return mart_plan.approx_comparison_mart(silver_standardized(spark, folder))
+
+
+# ---------------------------------------------------------------- silver reports
+
+
+def top_events(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return reports.top_events(s.fact, s.company, s.industry, s.date)
+
+
+def top_companies_by_total(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_companies_by_total(silver_standardized(spark, folder))
+
+
+def yearly_scope_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.yearly_scope_totals(silver_standardized(spark, folder))
+
+
+def country_quarter_layoffs(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.country_quarter_layoffs(silver_standardized(spark, folder))
+
+
+def company_layoff_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.company_layoff_history(silver_standardized(spark, folder))
+
+
+def repeat_layoff_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.repeat_layoff_companies(silver_standardized(spark, folder))
+
+
+def industry_stage_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.industry_stage_matrix(silver_standardized(spark, folder))
+
+
+def city_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.city_hotspots(silver_standardized(spark, folder))
+
+
+def country_rank_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.country_rank_per_year(silver_standardized(spark, folder))
+
+
+def largest_event_per_company(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.largest_event_per_company(silver_standardized(spark, folder))
+
+
+def funding_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.funding_by_stage(silver_standardized(spark, folder))
+
+
+def layoff_size_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.layoff_size_buckets(silver_standardized(spark, folder))
+
+
+def approx_layoff_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_layoff_quantiles(silver_standardized(spark, folder))
+
+
+# ---------------------------------------------------------------- checks and audits
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return audits.quality_suite(s.fact, s.company, s.industry, s.location, s.date, mart_plan.comparison_mart(s.silver))
+
+
+def row_count_census(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return audits.row_count_census(
+        {
+            "bronze_layoffs": ingest_bronze(spark, folder),
+            "dim_company": s.company,
+            "dim_industry": s.industry,
+            "dim_location": s.location,
+            "dim_date": s.date,
+            "fact_layoffs": s.fact,
+            "comparison_mart": mart_plan.comparison_mart(s.silver),
+        }
+    )
+
+
+def row_parity(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.row_parity(ingest_bronze(spark, folder), fact_layoffs(spark, folder))
+
+
+def unresolved_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unresolved_fact_keys(fact_layoffs(spark, folder))
+
+
+def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return audits.orphan_fact_keys(s.fact, s.company, s.industry, s.location, s.date)
+
+
+def coordinate_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.coordinate_violations(dim_location(spark, folder))
+
+
+def location_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_standardized(spark, folder)
+    return audits.location_fanout_report(s, star.dim_location(s))
+
+
+def duplicate_lookup_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_lookup_cities(lookup(spark, folder))
+
+
+def unmatched_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unmatched_cities(events(spark, folder), lookup(spark, folder))
+
+
+def coordinate_fill_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.coordinate_fill_sources(events(spark, folder), lookup(spark, folder))
+
+
+def industry_recode_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.industry_recode_audit(silver_standardized(spark, folder))
+
+
+def stage_recode_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.stage_recode_audit(silver_standardized(spark, folder))
+
+
+def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unparseable_dates(events(spark, folder))
+
+
+def year_column_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.year_column_mismatch(events(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_arrivals(events(spark, folder))
+
+
+def size_inconsistency(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.size_inconsistency(events(spark, folder))
+
+
+def continent_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.continent_conflicts(events(spark, folder))
+
+
+def lookup_coordinate_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze_plan.parse_lookup(lookup(spark, folder))
