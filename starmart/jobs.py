@@ -9,9 +9,14 @@ plans; none collects table data to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.operators.keys import extend_keys
+from starmart.operators.versions import latest_versions
 
 from starmart.plans import audits, reports
 from starmart.plans import bronze as bronze_plan
+from starmart.plans import feed as feed_plan
 from starmart.plans import mart as mart_plan
 from starmart.plans import silver as silver_plan
 from starmart.plans import star
@@ -277,3 +282,62 @@ def continent_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_coordinate_parse(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_plan.parse_lookup(lookup(spark, folder))
+
+
+# ---------------------------------------------------------------- delivered files
+
+
+def feed_csv_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plan.parse_feed(feed_lines(spark, folder))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plan.quarantine(feed_lines(spark, folder))
+
+
+def feed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plan.header_drift(feed_lines(spark, folder))
+
+
+def feed_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plan.batch_summary(feed_lines(spark, folder), events(spark, folder))
+
+
+def latest_event_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event number: the version recorded last."""
+    return latest_versions(events(spark, folder), "event_no", [F.col("Date_added")])
+
+
+def feed_upsert_events(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plan.upsert_events(events(spark, folder), feed_csv_parse(spark, folder))
+
+
+def feed_append_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze plus every parsed feed row enriched the same way, without deduplication."""
+    parsed = feed_csv_parse(spark, folder).drop("file_name", "line_no")
+    return ingest_bronze(spark, folder).unionByName(bronze_plan.ingest_bronze(parsed, lookup(spark, folder)))
+
+
+def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart after an upsert, rebuilding only the quarters the delivered rows can change.
+
+    The mart before is the one over the deduplicated snapshot; quarters of
+    the touched events (old and new rows) are rebuilt from the merged events
+    and every other slice is passed through.
+    """
+    lk = lookup(spark, folder)
+    parsed = feed_csv_parse(spark, folder)
+    before_events = latest_versions(events(spark, folder), "event_no", [F.col("Date_added")])
+    after_events = feed_plan.upsert_events(events(spark, folder), parsed)
+    mart_before = mart_plan.comparison_mart(silver_plan.silver(bronze_plan.ingest_bronze(before_events, lk)))
+    silver_after = silver_plan.silver(bronze_plan.ingest_bronze(after_events, lk))
+    quarters = feed_plan.touched_quarters(before_events, after_events, parsed)
+    return feed_plan.refresh_mart_slices(mart_before, silver_after, quarters, mart_plan.comparison_mart)
+
+
+def stable_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Company keys after the delivered files: old members keep keys, new ones follow the largest."""
+    first = dim_company(spark, folder)
+    after = silver_plan.silver(bronze_plan.ingest_bronze(feed_upsert_events(spark, folder), lookup(spark, folder)))
+    candidates = after.where(F.col("company_name").isNotNull()).select("company_name", "stage_group")
+    return extend_keys(first, candidates, "company_id", ["company_name", "stage_group"])
