@@ -18,8 +18,13 @@ from starmart.plans import audits, reports
 from starmart.plans import bronze as bronze_plan
 from starmart.plans import feed as feed_plan
 from starmart.plans import mart as mart_plan
+from starmart.plans import refresh as refresh_plan
 from starmart.plans import silver as silver_plan
 from starmart.plans import star
+from starmart.schema import MART_SCHEMA
+from starmart.session import scratch_path, warehouse_root
+from starmart.sources.catalog import Warehouse, find_table
+from starmart.sources.files import export_csv, read_csv
 from starmart.sources.tables import EVENTS, FEED_LINES, LOOKUP, read_source
 
 
@@ -341,3 +346,46 @@ def stable_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     after = silver_plan.silver(bronze_plan.ingest_bronze(feed_upsert_events(spark, folder), lookup(spark, folder)))
     candidates = after.where(F.col("company_name").isNotNull()).select("company_name", "stage_group")
     return extend_keys(first, candidates, "company_id", ["company_name", "stage_group"])
+
+
+# ---------------------------------------------------------------- published warehouse
+
+
+def warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The layered warehouse stored under ``root`` (default: below the session's warehouse folder)."""
+    return Warehouse(spark, root or warehouse_root(spark))
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh into the session's warehouse; one row per phase that ran."""
+    result = refresh_plan.refresh_warehouse(events(spark, folder), lookup(spark, folder), warehouse(spark))
+    return result.report(spark)
+
+
+def rerun_after_failed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a refresh partway through the gold tables, run it again, and return bronze."""
+    wh = warehouse(spark)
+    ev, lk = events(spark, folder), lookup(spark, folder)
+    try:
+        refresh_plan.refresh_warehouse(ev, lk, wh, stop_after="dim_location")
+    except refresh_plan.RunStopped:
+        pass
+    refresh_plan.refresh_warehouse(ev, lk, wh)
+    return wh.table(*refresh_plan.BRONZE)
+
+
+def mart_csv_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Publish the mart, export it from the first layer holding it, and read the CSV back."""
+    wh = warehouse(spark)
+    wh.publish(comparison_mart(spark, folder), *refresh_plan.MART)
+    return export_mart(spark, path or scratch_path(spark, "mart-csv"))
+
+
+def export_mart(spark: SparkSession, path: str, namespaces: tuple[str, ...] = ("gold", "public_gold")) -> DataFrame:
+    """Export the stored mart as headed CSV at ``path`` and return the rows read back.
+
+    Fails with a build-it-first message, writing nothing, when no namespace holds the mart.
+    """
+    source = find_table(spark, refresh_plan.MART[1], namespaces)
+    export_csv(spark.table(source), path)
+    return read_csv(spark, path, MART_SCHEMA)

@@ -27,6 +27,7 @@ def build_session(app_name: str = "starmart", master: str | None = None, conf: d
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     settings.update(conf or {})
     for key, value in settings.items():

@@ -103,11 +103,13 @@ def test_parse_handles_made_up_edge_lines(spark):
         ("a.csv", 3, ""),
         ("a.csv", 4, '1,"unterminated'),
         ("a.csv", 5, "1,2,3"),
+        ("a.csv", 6, "," + ",".join(good[1:])),
     ]
     df = spark.createDataFrame(rows, FEED_LINE_SCHEMA)
     got = feed.parse_feed(df).collect()
-    assert len(got) == 1
-    r = got[0]
+    assert sorted(r["line_no"] for r in got) == [2, 6]
+    assert {r["line_no"]: r["Date_added"] for r in got}[6] is None
+    r = [r for r in got if r["line_no"] == 2][0]
     assert r["Source"] == "src, with comma"
     assert r["Date_added"] == dt.datetime(2026, 3, 1, 10, 0, 0)
     assert r["longitude"] == 12.5 and r["latitude"] == 1979.0 and r["Year"] == 7
