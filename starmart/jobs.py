@@ -389,3 +389,13 @@ def export_mart(spark: SparkSession, path: str, namespaces: tuple[str, ...] = ("
     source = find_table(spark, refresh_plan.MART[1], namespaces)
     export_csv(spark.table(source), path)
     return read_csv(spark, path, MART_SCHEMA)
+
+
+def constrained_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared-constraint check of the standalone star: violations per constraint.
+
+    An insert into the constrained tables is refused when any count is above 0.
+    """
+    from starmart.plans import constrained
+
+    return constrained.violations(constrained.build(ingest_bronze(spark, folder)))
