@@ -8,10 +8,12 @@ plans; none collects table data to the driver.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import extend_keys
+from starmart.operators.keys import dense_key, extend_keys
 from starmart.operators.versions import latest_versions
 
 from starmart.plans import audits, reports
@@ -22,7 +24,7 @@ from starmart.plans import refresh as refresh_plan
 from starmart.plans import silver as silver_plan
 from starmart.plans import star
 from starmart.schema import MART_SCHEMA
-from starmart.session import scratch_path, warehouse_root
+from starmart.session import materialize, scratch_path, warehouse_root
 from starmart.sources.catalog import Warehouse, find_table
 from starmart.sources.files import export_csv, read_csv
 from starmart.sources.tables import EVENTS, FEED_LINES, LOOKUP, read_source
@@ -76,15 +78,45 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Star:
-    """The star built once from one folder: silver, four dimensions and the fact."""
+    """The star built from one folder; each part is built on first use.
+
+    Silver feeds four dimensions, the fact and the mart, and each dimension
+    is read by the fact's joins and their size checks, so these are written
+    once to the shared checkpoint folder and read back. ``fact_rows`` is the fact
+    without its row number, enough for every report that does not show
+    ``fact_id``; numbering costs one more shuffle and checkpoint.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.silver = silver_standardized(spark, folder)
-        self.company = star.dim_company(self.silver)
-        self.industry = star.dim_industry(self.silver)
-        self.location = star.dim_location(self.silver)
-        self.date = star.dim_date(self.silver)
-        self.fact = star.fact_layoffs(self.silver, self.company, self.industry, self.location, self.date)
+        self.spark, self.folder = spark, folder
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return materialize(silver_standardized(self.spark, self.folder), "silver")
+
+    @cached_property
+    def company(self) -> DataFrame:
+        return materialize(star.dim_company(self.silver), "dim-company")
+
+    @cached_property
+    def industry(self) -> DataFrame:
+        return materialize(star.dim_industry(self.silver), "dim-industry")
+
+    @cached_property
+    def location(self) -> DataFrame:
+        return materialize(star.dim_location(self.silver), "dim-location")
+
+    @cached_property
+    def date(self) -> DataFrame:
+        return materialize(star.dim_date(self.silver), "dim-date")
+
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        return star.fact_rows(self.silver, self.company, self.industry, self.location, self.date)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return dense_key(self.fact_rows, "fact_id")
 
 
 def fact_layoffs(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +130,7 @@ def comparison_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_extract(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return star.map_extract(s.fact, s.company, s.industry, s.location, s.date)
+    return star.map_extract(s.fact_rows, s.company, s.industry, s.location, s.date)
 
 
 # ---------------------------------------------------------------- mart reports
@@ -149,7 +181,7 @@ def approx_companies_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_events(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return reports.top_events(s.fact, s.company, s.industry, s.date)
+    return reports.top_events(s.fact_rows, s.company, s.industry, s.date)
 
 
 def top_companies_by_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,23 +249,23 @@ def row_count_census(spark: SparkSession, folder: str) -> DataFrame:
             "dim_industry": s.industry,
             "dim_location": s.location,
             "dim_date": s.date,
-            "fact_layoffs": s.fact,
+            "fact_layoffs": s.fact_rows,
             "comparison_mart": mart_plan.comparison_mart(s.silver),
         }
     )
 
 
 def row_parity(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.row_parity(ingest_bronze(spark, folder), fact_layoffs(spark, folder))
+    return audits.row_parity(ingest_bronze(spark, folder), Star(spark, folder).fact_rows)
 
 
 def unresolved_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.unresolved_fact_keys(fact_layoffs(spark, folder))
+    return audits.unresolved_fact_keys(Star(spark, folder).fact_rows)
 
 
 def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return audits.orphan_fact_keys(s.fact, s.company, s.industry, s.location, s.date)
+    return audits.orphan_fact_keys(s.fact_rows, s.company, s.industry, s.location, s.date)
 
 
 def coordinate_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,12 +360,14 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     The mart before is the one over the deduplicated snapshot; quarters of
     the touched events (old and new rows) are rebuilt from the merged events
-    and every other slice is passed through.
+    and every other slice is passed through. The event tables before and after
+    the merge are each read twice, so they are checkpointed (in the stored
+    warehouse they are tables).
     """
     lk = lookup(spark, folder)
-    parsed = feed_csv_parse(spark, folder)
-    before_events = latest_versions(events(spark, folder), "event_no", [F.col("Date_added")])
-    after_events = feed_plan.upsert_events(events(spark, folder), parsed)
+    parsed = materialize(feed_csv_parse(spark, folder), "feed-rows")
+    before_events = materialize(latest_versions(events(spark, folder), "event_no", [F.col("Date_added")]), "events-before")
+    after_events = materialize(feed_plan.upsert_events(events(spark, folder), parsed), "events-after")
     mart_before = mart_plan.comparison_mart(silver_plan.silver(bronze_plan.ingest_bronze(before_events, lk)))
     silver_after = silver_plan.silver(bronze_plan.ingest_bronze(after_events, lk))
     quarters = feed_plan.touched_quarters(before_events, after_events, parsed)

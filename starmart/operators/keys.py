@@ -1,7 +1,7 @@
-"""Dense surrogate keys without a single-partition window.
+"""Dense surrogate keys without a single-partition window over large inputs.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Instead rows are spread over many partitions (by range when the key must
+``row_number()`` over an unpartitioned window moves every row into one task,
+which is only acceptable for member sets with a proven small size. Otherwise rows are spread over many partitions (by range when the key must
 follow a sort order, by hash otherwise), each partition is sorted, the
 per-partition row counts are prefix-summed on the driver (one number per
 partition), and each row's key is its partition's offset plus its position in
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
@@ -21,6 +21,10 @@ from starmart.session import checkpoint_dir
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 1 << 33
 
+# Largest member set numbered by one window in one task. Checked with a
+# bounded count before use; larger sets take the distributed path.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def _ascending(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -32,6 +36,7 @@ def dense_key(
     order_by: Sequence[str] | None = None,
     num_partitions: int | None = None,
     start: int = 1,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Prepend a long column ``name`` numbering the rows ``start..start+N-1`` without gaps.
 
@@ -39,13 +44,22 @@ def dense_key(
     strings by code point). Without it the order is unspecified but
     repeatable: rows are placed by a hash of all their columns and sorted on
     all columns, so the same rows get the same keys in every run.
+
+    An ordered member set proven (by a bounded count) to hold at most
+    ``single_task_rows`` rows is numbered by one window in a single task; this
+    saves the range sampling, checkpoint and count passes for the small
+    dimensions. ``num_partitions`` forces the distributed path.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     if order_by:
         order = _ascending(order_by) + _ascending([c for c in columns if c not in order_by])
+        if num_partitions is None and df.limit(single_task_rows + 1).count() <= single_task_rows:
+            number = F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(start - 1)
+            return df.select(number.alias(name), *columns)
+    checkpoint_dir(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if order_by:
         staged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     else:
         staged = df.repartition(parts, *columns).sortWithinPartitions(*_ascending(columns))

@@ -82,22 +82,22 @@ def _run_step(wh: Warehouse, step: str, events: DataFrame, lookup: DataFrame, re
     elif step == "staging":
         wh.publish_view(silver.staging_view_sql(wh.qualified(*BRONZE)), *STAGING)
     elif step == "silver":
-        result.rows_written["silver"] = wh.publish(silver.silver(wh.table(*BRONZE)), *SILVER)
+        wh.publish(silver.silver(wh.table(*BRONZE)), *SILVER, count=False)
     elif step == "dim_company":
-        result.rows_written[step] = wh.publish(star.dim_company(wh.table(*SILVER)), *DIM_COMPANY)
+        wh.publish(star.dim_company(wh.table(*SILVER)), *DIM_COMPANY, count=False)
     elif step == "dim_industry":
-        result.rows_written[step] = wh.publish(star.dim_industry(wh.table(*SILVER)), *DIM_INDUSTRY)
+        wh.publish(star.dim_industry(wh.table(*SILVER)), *DIM_INDUSTRY, count=False)
     elif step == "dim_location":
-        result.rows_written[step] = wh.publish(star.dim_location(wh.table(*SILVER)), *DIM_LOCATION)
+        wh.publish(star.dim_location(wh.table(*SILVER)), *DIM_LOCATION, count=False)
     elif step == "dim_date":
-        result.rows_written[step] = wh.publish(star.dim_date(wh.table(*SILVER)), *DIM_DATE)
+        wh.publish(star.dim_date(wh.table(*SILVER)), *DIM_DATE, count=False)
     elif step == "fact_layoffs":
         fact = star.fact_layoffs(
             wh.table(*SILVER), wh.table(*DIM_COMPANY), wh.table(*DIM_INDUSTRY), wh.table(*DIM_LOCATION), wh.table(*DIM_DATE)
         )
-        result.rows_written[step] = wh.publish(fact, *FACT)
+        wh.publish(fact, *FACT, count=False)
     elif step == "comparison_mart":
-        result.rows_written[step] = wh.publish(mart.comparison_mart(wh.table(*SILVER)), *MART)
+        wh.publish(mart.comparison_mart(wh.table(*SILVER)), *MART, count=False)
     elif step == "quality_suite":
         report = audits.quality_suite(
             wh.table(*FACT),

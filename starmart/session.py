@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -70,3 +70,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Default storage root for published warehouse tables."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starmart"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an intermediate result that several later steps read,
+    using the columnar writer and reader. The files survive lost executors.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -62,33 +62,28 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} USING parquet LOCATION '{path}'")
         return True
 
-    def publish(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> int:
+    def publish(self, df: DataFrame, layer: str, name: str, count: bool = True) -> int | None:
         """Replace all rows of ``layer.name`` with ``df`` atomically; return the row count.
 
         The table is created on first publish. Later publishes must keep its
-        column names and types.
+        column names and types (checked before anything is written). With
+        ``count=False`` the row count is not read back and None is returned.
         """
         self.ensure_layer(layer)
-        path = self._new_version(layer, name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
         target = self.qualified(layer, name)
-        if self.exists(layer, name):
-            current = self.spark.table(target).schema
-            written = self.spark.read.parquet(path).schema
-            if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in written]:
-                raise ValueError(f"{target} keeps its definition; new rows have schema {written.simpleString()}")
+        exists = self.exists(layer, name)
+        if exists:
+            current = [(f.name, f.dataType) for f in self.spark.table(target).schema]
+            if current != [(f.name, f.dataType) for f in df.schema]:
+                raise ValueError(f"{target} keeps its definition; new rows have schema {df.schema.simpleString()}")
+        path = self._new_version(layer, name)
+        df.write.mode("errorifexists").parquet(path)
+        if exists:
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {target}")
         else:
-            if partition_by:
-                self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
-                self.spark.sql(f"MSCK REPAIR TABLE {target}")
-            else:
-                self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
-        return self.spark.read.parquet(path).count()
+            self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
+        return self.spark.read.parquet(path).count() if count else None
 
     def append(self, df: DataFrame, layer: str, name: str, mode: str = "append") -> None:
         """Add rows to an existing table without deduplication.
