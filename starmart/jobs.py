@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import dense_key, extend_keys
+from starmart.operators.keys import extend_keys
 from starmart.operators.versions import latest_versions
 
 from starmart.plans import audits, reports
@@ -116,7 +116,7 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return dense_key(self.fact_rows, "fact_id")
+        return star.fact_layoffs(self.silver, self.company, self.industry, self.location, self.date)
 
 
 def fact_layoffs(spark: SparkSession, folder: str) -> DataFrame:

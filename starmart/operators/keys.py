@@ -2,7 +2,7 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task,
 which is only acceptable for member sets with a proven small size. Otherwise rows are spread over many partitions (by range when the key must
-follow a sort order, by hash otherwise), each partition is sorted, the
+follow a sort order; left where they are otherwise), each partition is sorted, the
 per-partition row counts are prefix-summed on the driver (one number per
 partition), and each row's key is its partition's offset plus its position in
 the partition. The staged rows are checkpointed to reliable storage first, so
@@ -41,9 +41,10 @@ def dense_key(
     """Prepend a long column ``name`` numbering the rows ``start..start+N-1`` without gaps.
 
     With ``order_by`` the numbers follow that ascending order (nulls last,
-    strings by code point). Without it the order is unspecified but
-    repeatable: rows are placed by a hash of all their columns and sorted on
-    all columns, so the same rows get the same keys in every run.
+    strings by code point). Without it the rows are numbered where they lie:
+    no shuffle, and no hot partition even when many rows are identical
+    copies, but the order is only fixed within one run; give a unique
+    ``order_by`` (such as a source position) for keys that repeat across runs.
 
     An ordered member set proven (by a bounded count) to hold at most
     ``single_task_rows`` rows is numbered by one window in a single task; this
@@ -59,10 +60,7 @@ def dense_key(
             return df.select(number.alias(name), *columns)
     checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if order_by:
-        staged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    else:
-        staged = df.repartition(parts, *columns).sortWithinPartitions(*_ascending(columns))
+    staged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) if order_by else df
     staged = staged.checkpoint(eager=True)
 
     counts = dict(

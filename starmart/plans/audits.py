@@ -141,9 +141,14 @@ def row_count_census(tables: dict[str, DataFrame]) -> DataFrame:
 
 def row_parity(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     """Bronze and fact row counts and whether they agree (evidence of no location fan-out)."""
-    b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
-    f = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    return b.crossJoin(f).select("bronze_rows", "fact_rows", (F.col("bronze_rows") == F.col("fact_rows")).alias("parity"))
+    tagged = bronze.select(F.lit(1).alias("_b"), F.lit(0).alias("_f")).unionByName(
+        fact.select(F.lit(0).alias("_b"), F.lit(1).alias("_f"))
+    )
+    counts = tagged.agg(F.sum("_b").cast("long").alias("bronze_rows"), F.sum("_f").cast("long").alias("fact_rows"))
+    return counts.select(
+        F.coalesce("bronze_rows", F.lit(0).cast("long")).alias("bronze_rows"),
+        F.coalesce("fact_rows", F.lit(0).cast("long")).alias("fact_rows"),
+    ).withColumn("parity", F.col("bronze_rows") == F.col("fact_rows"))
 
 
 # ---------------------------------------------------------------- audits of raw input

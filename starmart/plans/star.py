@@ -10,11 +10,13 @@ shuffle join whose skewed partitions adaptive execution splits.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import bounded_broadcast
 from starmart.operators.keys import dense_key
 from starmart.schema import COORDINATE
+from starmart.session import materialize
 
 
 def decimal_coordinate(column: str) -> Column:
@@ -74,19 +76,31 @@ def dim_date(silver: DataFrame, num_partitions: int | None = None) -> DataFrame:
     )
 
 
+SOURCE_POSITION = ["_source_file", "_source_row"]
+
+
 def fact_rows(
     silver: DataFrame,
     company: DataFrame,
     industry: DataFrame,
     location: DataFrame,
     date: DataFrame,
+    with_position: bool = False,
 ) -> DataFrame:
     """Silver rows with their four surrogate keys and three measures, before numbering.
 
     Plain equality: a null key part gives a null key. Continent is not part of
     the location match, so a place listed under k continents yields k rows.
+    With ``with_position`` the rows also carry the file and row index of their
+    stored silver row, which ``silver`` must then be read from.
     """
+    position = (
+        [F.col("_metadata.file_path").alias("_source_file"), F.col("_metadata.row_index").alias("_source_row")]
+        if with_position
+        else []
+    )
     s = silver.select(
+        *position,
         "company_name",
         "stage_group",
         "industry_clean",
@@ -127,6 +141,7 @@ def fact_rows(
         )
     )
     return joined.select(
+        *(SOURCE_POSITION if with_position else []),
         "company_id",
         "industry_id",
         "location_id",
@@ -145,8 +160,21 @@ def fact_layoffs(
     date: DataFrame,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """The fact table: ``fact_id`` numbers its rows 1..N, repeatably across runs."""
-    return dense_key(fact_rows(silver, company, industry, location, date), "fact_id", num_partitions=num_partitions)
+    """The fact table: ``fact_id`` numbers its rows 1..N, repeatably across runs.
+
+    Rows are numbered in the order of their stored silver row (file, row
+    index) and matched place, a unique key: ranges of it spread evenly over
+    tasks even when many rows are identical copies, and the numbering does
+    not depend on how the input happens to be split. Silver that is not read
+    from files is first written to the shared checkpoint folder.
+    """
+    try:
+        silver.select("_metadata.row_index").schema
+    except AnalysisException:
+        silver = materialize(silver, "silver")
+    rows = fact_rows(silver, company, industry, location, date, with_position=True)
+    keyed = dense_key(rows, "fact_id", order_by=SOURCE_POSITION + ["location_id"], num_partitions=num_partitions)
+    return keyed.drop(*SOURCE_POSITION)
 
 
 def map_extract(

@@ -76,10 +76,22 @@ def test_dense_key_equals_global_row_number(spark, sf_small, parts):
     assert got == want
 
 
-def test_unordered_dense_key_is_repeatable(spark, built):
-    a = rows_of(dense_key(built.fact.drop("fact_id"), "fact_id", num_partitions=5))
-    b = rows_of(dense_key(built.fact.drop("fact_id"), "fact_id", num_partitions=5))
-    assert a == b
+def test_unordered_dense_key_numbers_rows_where_they_lie(spark, built):
+    # Made-up rows: a third of them identical copies.
+    df = spark.range(300).select((F.col("id") % 3 == 0).cast("int").alias("a")).repartition(7)
+    keyed = dense_key(df, "k")
+    assert sorted(r["k"] for r in keyed.collect()) == list(range(1, 301))
+
+
+def test_fact_ids_follow_source_positions_under_any_partitioning(spark, built):
+    from starmart.plans import star
+
+    a = rows_of(star.fact_layoffs(built.silver, built.company, built.industry, built.location, built.date,
+                                  num_partitions=3))
+    b = rows_of(star.fact_layoffs(built.silver, built.company, built.industry, built.location, built.date,
+                                  num_partitions=11))
+    c = rows_of(built.fact)
+    assert a == b == c
 
 
 def test_extend_keys_numbers_new_members_after_the_largest(spark):
