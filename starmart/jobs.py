@@ -133,6 +133,13 @@ def map_extract(spark: SparkSession, folder: str) -> DataFrame:
     return star.map_extract(s.fact_rows, s.company, s.industry, s.location, s.date)
 
 
+def export_map_extract(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Write the map extract as a headed CSV folder at ``path`` and return the rows read back."""
+    rows = map_extract(spark, folder)
+    export_csv(rows, path)
+    return read_csv(spark, path, rows.schema)
+
+
 # ---------------------------------------------------------------- mart reports
 
 

@@ -113,3 +113,9 @@ def test_csv_keeps_spaces_and_quotes(spark):
     path = os.path.join(tempfile.mkdtemp(), "csv")
     export_csv(df, path)
     assert rows_of(read_csv(spark, path, df.schema)) == rows_of(df)
+
+
+def test_map_extract_csv_round_trip(spark, sf_odd):
+    path = os.path.join(tempfile.mkdtemp(), "map")
+    back = jobs.export_map_extract(spark, sf_odd, path)
+    assert rows_of(back) == rows_of(jobs.map_extract(spark, sf_odd))
