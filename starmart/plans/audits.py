@@ -331,3 +331,63 @@ FROM (SELECT {_strip_sql('location_HQ')} AS city, Region, State, Country, Contin
 
 
 AUDIT_SQL = _reference_sql()
+
+
+def _star_check_sql() -> dict[str, str]:
+    from starmart.plans.bronze import BRONZE_ROWS_SQL
+    from starmart.plans.mart import COMPARISON_MART_SQL
+    from starmart.plans.star import DIM_COMPANY_SQL, DIM_DATE_SQL, DIM_INDUSTRY_SQL, DIM_LOCATION_SQL, FACT_ROWS_SQL
+
+    tables = {
+        "fact_layoffs": f"SELECT CAST(row_number() OVER () AS BIGINT) AS fact_id, * FROM ({FACT_ROWS_SQL}) f",
+        "dim_company": DIM_COMPANY_SQL,
+        "dim_industry": DIM_INDUSTRY_SQL,
+        "dim_location": DIM_LOCATION_SQL,
+        "dim_date": DIM_DATE_SQL,
+        "comparison_mart": COMPARISON_MART_SQL,
+    }
+    ctes = "WITH " + ", ".join(f"{name} AS ({sql})" for name, sql in tables.items())
+    checks = []
+    not_null = {
+        "fact_layoffs": ["fact_id", "company_id", "industry_id"],
+        "dim_company": ["company_id", "company_name"],
+        "dim_industry": ["industry_id", "industry_name"],
+        "dim_location": ["location_id"],
+        "dim_date": ["date_id", "full_date"],
+        "comparison_mart": ["year", "quarter", "industry", "region_scope"],
+    }
+    for table, cols in not_null.items():
+        for c in cols:
+            checks.append((f"not_null_{table}_{c}", f"SELECT count(*) FROM {table} WHERE {c} IS NULL"))
+    for table, key in (("fact_layoffs", "fact_id"), ("dim_company", "company_id"), ("dim_industry", "industry_id"),
+                       ("dim_location", "location_id"), ("dim_date", "date_id")):
+        checks.append((f"unique_{table}_{key}",
+                       f"SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1) d"))
+    orphans = []
+    for key, dim in (("company_id", "dim_company"), ("industry_id", "dim_industry"),
+                     ("location_id", "dim_location"), ("date_id", "dim_date")):
+        orphan = f"SELECT f.{key} AS from_field FROM fact_layoffs f WHERE f.{key} IS NOT NULL AND f.{key} NOT IN (SELECT {key} FROM {dim})"
+        orphans.append(f"SELECT '{key}' AS key_name, from_field FROM ({orphan}) o")
+        checks.append((f"relationships_fact_layoffs_{key}", f"SELECT count(*) FROM ({orphan}) o"))
+    checks.append(("assert_valid_coordinates",
+                   "SELECT count(*) FROM dim_location WHERE latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180"))
+    suite = ctes + " " + " UNION ALL ".join(
+        f"SELECT '{name}' AS check_name, CAST(({sql}) AS BIGINT) AS failures, ({sql}) <> 0 AS should_warn, ({sql}) <> 0 AS should_error"
+        for name, sql in checks
+    )
+    census_tables = {"bronze_layoffs": f"({BRONZE_ROWS_SQL})", **{k: k for k in tables if k != "fact_layoffs"},
+                     "fact_layoffs": "fact_layoffs"}
+    census = ctes + " " + " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS count FROM {src} t" for name, src in census_tables.items()
+    )
+    parity = ctes + f""" SELECT b.n AS bronze_rows, f.n AS fact_rows, b.n = f.n AS parity
+FROM (SELECT CAST(count(*) AS BIGINT) AS n FROM ({BRONZE_ROWS_SQL}) x) b, (SELECT CAST(count(*) AS BIGINT) AS n FROM fact_layoffs) f"""
+    return {
+        "quality_suite": suite,
+        "row_count_census": census,
+        "row_parity": parity,
+        "orphan_fact_keys": ctes + " " + " UNION ALL ".join(orphans),
+    }
+
+
+AUDIT_SQL.update(_star_check_sql())

@@ -9,9 +9,10 @@ from starmart.functions import FOCUS_COUNTRY, REST_SCOPE, region_scope
 
 MART_KEY = ["year", "quarter", "industry", "region_scope"]
 
-# Relative standard deviation of the approximate distinct count. Five times it
-# stays well inside a 5% error budget for every group.
-APPROX_RSD = 0.01
+# Log2 of the number of buckets of the distinct-count sketch. Small groups are
+# kept as exact coupon lists; large ones have a relative standard error of
+# about 1.04 / sqrt(2 ** 16) = 0.4%, far inside a 5% budget per group.
+SKETCH_LG_K = 16
 
 
 def mart_input(silver: DataFrame, focus: str = FOCUS_COUNTRY, rest: str = REST_SCOPE) -> DataFrame:
@@ -44,15 +45,25 @@ def comparison_mart(silver: DataFrame, focus: str = FOCUS_COUNTRY, rest: str = R
     )
 
 
-def approx_comparison_mart(silver: DataFrame, focus: str = FOCUS_COUNTRY, rsd: float = APPROX_RSD) -> DataFrame:
-    """The mart with a HyperLogLog++ estimate of distinct companies: one shuffle of sketches."""
+def approx_comparison_mart(silver: DataFrame, focus: str = FOCUS_COUNTRY, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """The mart with a sketch estimate of distinct companies: one shuffle of mergeable sketches.
+
+    Each group keeps a HyperLogLog sketch instead of its set of names, so the
+    partial aggregates stay a few kilobytes per group however many companies
+    a group holds; headcount stays exact.
+    """
     return (
         mart_input(silver, focus)
         .groupBy(*MART_KEY)
         .agg(
-            F.approx_count_distinct("company_name", rsd).cast("double").alias("approx_companies"),
+            F.hll_sketch_agg("company_name", lg_k).alias("_sketch"),
             F.sum("laid_off").cast("decimal(28,4)").alias("total_layoffs"),
         )
+        .select(
+            *MART_KEY,
+            F.hll_sketch_estimate("_sketch").cast("double").alias("approx_companies"),
+            "total_layoffs",
+        )
     )
 
 
