@@ -116,7 +116,9 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_layoffs(self.silver, self.company, self.industry, self.location, self.date)
+        return star.fact_layoffs(
+            self.silver, self.company, self.industry, self.location, self.date, silver_is_stored=True
+        )
 
 
 def fact_layoffs(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,12 @@ def _run_step(wh: Warehouse, step: str, events: DataFrame, lookup: DataFrame, re
         wh.publish(star.dim_date(wh.table(*SILVER)), *DIM_DATE, count=False)
     elif step == "fact_layoffs":
         fact = star.fact_layoffs(
-            wh.table(*SILVER), wh.table(*DIM_COMPANY), wh.table(*DIM_INDUSTRY), wh.table(*DIM_LOCATION), wh.table(*DIM_DATE)
+            wh.table(*SILVER),
+            wh.table(*DIM_COMPANY),
+            wh.table(*DIM_INDUSTRY),
+            wh.table(*DIM_LOCATION),
+            wh.table(*DIM_DATE),
+            silver_is_stored=True,
         )
         wh.publish(fact, *FACT, count=False)
     elif step == "comparison_mart":

@@ -10,7 +10,6 @@ shuffle join whose skewed partitions adaptive execution splits.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import bounded_broadcast
@@ -159,18 +158,18 @@ def fact_layoffs(
     location: DataFrame,
     date: DataFrame,
     num_partitions: int | None = None,
+    silver_is_stored: bool = False,
 ) -> DataFrame:
     """The fact table: ``fact_id`` numbers its rows 1..N, repeatably across runs.
 
     Rows are numbered in the order of their stored silver row (file, row
     index) and matched place, a unique key: ranges of it spread evenly over
     tasks even when many rows are identical copies, and the numbering does
-    not depend on how the input happens to be split. Silver that is not read
-    from files is first written to the shared checkpoint folder.
+    not depend on how the input happens to be split. Unless
+    ``silver_is_stored`` says that ``silver`` is a plain read of stored files,
+    it is first written to the shared checkpoint folder.
     """
-    try:
-        silver.select("_metadata.row_index").schema
-    except AnalysisException:
+    if not silver_is_stored:
         silver = materialize(silver, "silver")
     rows = fact_rows(silver, company, industry, location, date, with_position=True)
     keyed = dense_key(rows, "fact_id", order_by=SOURCE_POSITION + ["location_id"], num_partitions=num_partitions)
