@@ -17,6 +17,7 @@ from starmart.operators.joins import bounded_broadcast
 from starmart.operators.quality import (
     Check,
     NotNullChecks,
+    RelationshipChecks,
     check_coordinates,
     check_relationship,
     check_unique,
@@ -65,10 +66,8 @@ def quality_suite(
         ("dim_date", date, "date_id"),
     ):
         checks.append(Check(f"unique_{table}_{key}", check_unique(df, key)))
-    for column, _, dim in dimension_keys(company, industry, location, date):
-        checks.append(
-            Check(f"relationships_fact_layoffs_{column}", check_relationship(fact, column, dim, column))
-        )
+    links = [(column, dim, column) for column, _, dim in dimension_keys(company, industry, location, date)]
+    checks.append(RelationshipChecks("fact_layoffs", fact, links))
     checks.append(Check("assert_valid_coordinates", check_coordinates(location)))
     return quality_report(checks)
 
