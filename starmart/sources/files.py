@@ -8,7 +8,10 @@ kept, so text round-trips exactly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starmart.functions import parse_event_date, parse_number, parse_timestamp
 
 CSV_OPTIONS = {
     "header": "true",
@@ -30,6 +33,44 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``export_csv`` with the given column types."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).option("mode", "FAILFAST").csv(path)
+
+
+# Field texts a headed input CSV uses for missing values.
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "null", "NULL", "<NA>", "#N/A")
+
+
+def _typed(name: str, data_type: T.DataType) -> F.Column:
+    text = F.col(name)
+    if isinstance(data_type, (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.DecimalType)):
+        return parse_number(text, data_type).alias(name)
+    if isinstance(data_type, T.DateType):
+        return parse_event_date(text).alias(name)
+    if isinstance(data_type, T.TimestampNTZType):
+        return parse_timestamp(text).alias(name)
+    if isinstance(data_type, T.StringType):
+        return text
+    return text.try_cast(data_type).alias(name)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed, quoted UTF-8 CSV input, treating missing-value tokens as null.
+
+    Every field is read as text first, so a dirty value (a number quoted with a
+    tab, ``1,200``, an impossible date) becomes null in its column instead of
+    failing the read or silently nulling the row. With ``schema`` the named
+    columns are converted leniently to its types; columns it does not name stay
+    text, and schema columns absent from the file are null.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    present = raw.select(*[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in raw.columns])
+    if schema is None:
+        return present
+    out = [
+        _typed(f.name, f.dataType) if f.name in present.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    extra = [F.col(c) for c in present.columns if c not in schema.fieldNames()]
+    return present.select(*out, *extra)

@@ -119,3 +119,24 @@ def test_map_extract_csv_round_trip(spark, sf_odd):
     path = os.path.join(tempfile.mkdtemp(), "map")
     back = jobs.export_map_extract(spark, sf_odd, path)
     assert rows_of(back) == rows_of(jobs.map_extract(spark, sf_odd))
+
+
+def test_csv_scan_reads_dirty_input_leniently(spark, tmp_path):
+    from starmart.schema import EVENT_SCHEMA
+    from starmart.sources.files import csv_scan
+
+    # Made-up rows with the kinds of dirt raw event files carry.
+    text = (
+        "event_no,Company,Laid_Off,Date_layoffs,Year,Notes\n"
+        '1,"Acme, Inc",120,2023-01-05,2023,x\n'
+        '2,Beta,"\t80",2023-02-31,NA,\n'
+        "3,NULL,\"1,200\",2024-01-02 10:00:00,2024,y\n"
+    )
+    (tmp_path / "events.csv").write_text(text, encoding="utf-8")
+    df = csv_scan(spark, str(tmp_path / "events.csv"), EVENT_SCHEMA)
+    rows = {r["event_no"]: r for r in df.collect()}
+    assert rows[1]["Company"] == "Acme, Inc" and rows[1]["Laid_Off"] == 120.0
+    assert rows[2]["Laid_Off"] == 80.0 and rows[2]["Year"] is None
+    assert rows[3]["Company"] is None and rows[3]["Laid_Off"] is None
+    assert rows[3]["Country"] is None and "Notes" in df.columns
+    assert df.schema["Date_layoffs"].dataType.simpleString() == "string"
