@@ -2,8 +2,9 @@
 
 Every function takes a session and the folder holding the source tables
 (``layoff_events.parquet``, ``city_coordinates.parquet``,
-``event_feed_lines.parquet``) and returns a lazy DataFrame. They compose the
-plans; none collects table data to the driver.
+``event_feed_lines.parquet``) and returns a DataFrame. Most are lazy; those
+that publish tables, export files or stage shared intermediates do that work
+when called. They compose the plans; none collects table data to the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators.keys import extend_keys
 from starmart.operators.versions import latest_versions
-
 from starmart.plans import audits, reports
 from starmart.plans import bronze as bronze_plan
 from starmart.plans import feed as feed_plan
@@ -94,21 +94,25 @@ class Star:
     def silver(self) -> DataFrame:
         return materialize(silver_standardized(self.spark, self.folder), "silver")
 
+    @cached_property
+    def silver_rows(self) -> int:
+        return self.silver.count()
+
     @cached_property
     def company(self) -> DataFrame:
-        return materialize(star.dim_company(self.silver), "dim-company")
+        return materialize(star.dim_company(self.silver, silver_rows=self.silver_rows), "dim-company")
 
     @cached_property
     def industry(self) -> DataFrame:
-        return materialize(star.dim_industry(self.silver), "dim-industry")
+        return materialize(star.dim_industry(self.silver, silver_rows=self.silver_rows), "dim-industry")
 
     @cached_property
     def location(self) -> DataFrame:
-        return materialize(star.dim_location(self.silver), "dim-location")
+        return materialize(star.dim_location(self.silver, silver_rows=self.silver_rows), "dim-location")
 
     @cached_property
     def date(self) -> DataFrame:
-        return materialize(star.dim_date(self.silver), "dim-date")
+        return materialize(star.dim_date(self.silver, silver_rows=self.silver_rows), "dim-date")
 
     @cached_property
     def fact_rows(self) -> DataFrame:

@@ -37,6 +37,7 @@ def dense_key(
     num_partitions: int | None = None,
     start: int = 1,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Prepend a long column ``name`` numbering the rows ``start..start+N-1`` without gaps.
 
@@ -49,13 +50,18 @@ def dense_key(
     An ordered member set proven (by a bounded count) to hold at most
     ``single_task_rows`` rows is numbered by one window in a single task; this
     saves the range sampling, checkpoint and count passes for the small
-    dimensions. ``num_partitions`` forces the distributed path.
+    dimensions. ``max_rows``, a known upper bound on the row count (such as
+    the size of the input the members were drawn from), replaces the counting
+    pass. ``num_partitions`` forces the distributed path.
     """
     spark = df.sparkSession
     columns = df.columns
     if order_by:
         order = _ascending(order_by) + _ascending([c for c in columns if c not in order_by])
-        if num_partitions is None and df.limit(single_task_rows + 1).count() <= single_task_rows:
+        small = (max_rows is not None and max_rows <= single_task_rows) or (
+            df.limit(single_task_rows + 1).count() <= single_task_rows
+        )
+        if num_partitions is None and small:
             number = F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(start - 1)
             return df.select(number.alias(name), *columns)
     checkpoint_dir(spark)

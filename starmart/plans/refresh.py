@@ -31,6 +31,13 @@ DIM_DATE = ("gold", "dim_date")
 FACT = ("gold", "fact_layoffs")
 MART = ("gold", "comparison_mart")
 
+TABLES = {
+    "dim_company": DIM_COMPANY,
+    "dim_industry": DIM_INDUSTRY,
+    "dim_location": DIM_LOCATION,
+    "dim_date": DIM_DATE,
+}
+
 # Steps in run order, with the phase each belongs to.
 STEPS = (
     ("ingest", "bronze"),
@@ -83,14 +90,11 @@ def _run_step(wh: Warehouse, step: str, events: DataFrame, lookup: DataFrame, re
         wh.publish_view(silver.staging_view_sql(wh.qualified(*BRONZE)), *STAGING)
     elif step == "silver":
         wh.publish(silver.silver(wh.table(*BRONZE)), *SILVER, count=False)
-    elif step == "dim_company":
-        wh.publish(star.dim_company(wh.table(*SILVER)), *DIM_COMPANY, count=False)
-    elif step == "dim_industry":
-        wh.publish(star.dim_industry(wh.table(*SILVER)), *DIM_INDUSTRY, count=False)
-    elif step == "dim_location":
-        wh.publish(star.dim_location(wh.table(*SILVER)), *DIM_LOCATION, count=False)
-    elif step == "dim_date":
-        wh.publish(star.dim_date(wh.table(*SILVER)), *DIM_DATE, count=False)
+    elif step in ("dim_company", "dim_industry", "dim_location", "dim_date"):
+        silver_table = wh.table(*SILVER)
+        # Members never outnumber silver rows; counting stored silver reads only file footers.
+        build = getattr(star, step)
+        wh.publish(build(silver_table, silver_rows=silver_table.count()), *TABLES[step], count=False)
     elif step == "fact_layoffs":
         fact = star.fact_layoffs(
             wh.table(*SILVER),

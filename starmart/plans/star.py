@@ -23,20 +23,28 @@ def decimal_coordinate(column: str) -> Column:
     return F.col(column).try_cast(COORDINATE)
 
 
-def dim_company(silver: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """One row per (company_name, stage_group) with a present name, keyed in that order."""
+def dim_company(silver: DataFrame, num_partitions: int | None = None, silver_rows: int | None = None) -> DataFrame:
+    """One row per (company_name, stage_group) with a present name, keyed in that order.
+
+    ``silver_rows``, when known, bounds the member count for key assignment
+    (every dimension builder takes it).
+    """
     members = silver.where(F.col("company_name").isNotNull()).select("company_name", "stage_group").distinct()
-    return dense_key(members, "company_id", order_by=["company_name", "stage_group"], num_partitions=num_partitions)
+    return dense_key(
+        members, "company_id", order_by=["company_name", "stage_group"], num_partitions=num_partitions, max_rows=silver_rows
+    )
 
 
-def dim_industry(silver: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def dim_industry(silver: DataFrame, num_partitions: int | None = None, silver_rows: int | None = None) -> DataFrame:
     """One row per non-null recoded industry, keyed in name order."""
     members = (
         silver.where(F.col("industry_clean").isNotNull())
         .select(F.col("industry_clean").alias("industry_name"))
         .distinct()
     )
-    return dense_key(members, "industry_id", order_by=["industry_name"], num_partitions=num_partitions)
+    return dense_key(
+        members, "industry_id", order_by=["industry_name"], num_partitions=num_partitions, max_rows=silver_rows
+    )
 
 
 LOCATION_COLUMNS = ["city", "country", "continent", "latitude", "longitude"]
@@ -53,17 +61,21 @@ def location_members(silver: DataFrame) -> DataFrame:
     )
 
 
-def dim_location(silver: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def dim_location(silver: DataFrame, num_partitions: int | None = None, silver_rows: int | None = None) -> DataFrame:
     """One row per distinct place, keyed by city, country, continent, coordinates (nulls last)."""
     return dense_key(
-        location_members(silver).distinct(), "location_id", order_by=LOCATION_COLUMNS, num_partitions=num_partitions
+        location_members(silver).distinct(),
+        "location_id",
+        order_by=LOCATION_COLUMNS,
+        num_partitions=num_partitions,
+        max_rows=silver_rows,
     )
 
 
-def dim_date(silver: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def dim_date(silver: DataFrame, num_partitions: int | None = None, silver_rows: int | None = None) -> DataFrame:
     """One row per observed event date with day, month, quarter and year."""
     dates = silver.where(F.col("date_layoffs").isNotNull()).select(F.col("date_layoffs").alias("full_date")).distinct()
-    keyed = dense_key(dates, "date_id", order_by=["full_date"], num_partitions=num_partitions)
+    keyed = dense_key(dates, "date_id", order_by=["full_date"], num_partitions=num_partitions, max_rows=silver_rows)
     d = F.col("full_date")
     return keyed.select(
         "date_id",

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.plans import feed
-from starmart.schema import EVENT_COLUMNS, EVENT_SCHEMA, FEED_LINE_SCHEMA
+from starmart.schema import EVENT_COLUMNS, FEED_LINE_SCHEMA
 from tests.conftest import normalize, rows_of
 
 NULLS = {"", "NA", "N/A", "n/a", "None", "null", "NULL", "NaN", "nan", "<NA>", "#N/A"}
