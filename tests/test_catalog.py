@@ -140,3 +140,14 @@ def test_csv_scan_reads_dirty_input_leniently(spark, tmp_path):
     assert rows[3]["Company"] is None and rows[3]["Laid_Off"] is None
     assert rows[3]["Country"] is None and "Notes" in df.columns
     assert df.schema["Date_layoffs"].dataType.simpleString() == "string"
+
+
+def test_command_line_refresh_reports_failed_checks(spark, sf_small, capsys):
+    from starmart import cli
+
+    root = tempfile.mkdtemp(prefix="wh-cli-")
+    assert cli.main(["refresh", sf_small, root]) == 1
+    out = capsys.readouterr().out
+    assert "ingest: ok" in out and "transform: ok" in out and "test: FAILED" in out
+    assert "not_null_fact_layoffs_company_id" in out
+    assert cli.main(["nonsense"]) == 2
