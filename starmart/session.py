@@ -28,6 +28,10 @@ def build_session(app_name: str = "starmart", master: str | None = None, conf: d
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (per group and company) kept in RocksDB off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     settings.update(conf or {})
     for key, value in settings.items():
