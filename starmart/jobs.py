@@ -121,7 +121,13 @@ class Star:
     @cached_property
     def fact(self) -> DataFrame:
         return star.fact_layoffs(
-            self.silver, self.company, self.industry, self.location, self.date, silver_is_stored=True
+            self.silver,
+            self.company,
+            self.industry,
+            self.location,
+            self.date,
+            silver_is_stored=True,
+            silver_rows=self.silver_rows,
         )
 
 

@@ -96,13 +96,15 @@ def _run_step(wh: Warehouse, step: str, events: DataFrame, lookup: DataFrame, re
         build = getattr(star, step)
         wh.publish(build(silver_table, silver_rows=silver_table.count()), *TABLES[step], count=False)
     elif step == "fact_layoffs":
+        silver_table = wh.table(*SILVER)
         fact = star.fact_layoffs(
-            wh.table(*SILVER),
+            silver_table,
             wh.table(*DIM_COMPANY),
             wh.table(*DIM_INDUSTRY),
             wh.table(*DIM_LOCATION),
             wh.table(*DIM_DATE),
             silver_is_stored=True,
+            silver_rows=silver_table.count(),
         )
         wh.publish(fact, *FACT, count=False)
     elif step == "comparison_mart":

@@ -171,6 +171,7 @@ def fact_layoffs(
     date: DataFrame,
     num_partitions: int | None = None,
     silver_is_stored: bool = False,
+    silver_rows: int | None = None,
 ) -> DataFrame:
     """The fact table: ``fact_id`` numbers its rows 1..N, repeatably across runs.
 
@@ -179,12 +180,21 @@ def fact_layoffs(
     tasks even when many rows are identical copies, and the numbering does
     not depend on how the input happens to be split. Unless
     ``silver_is_stored`` says that ``silver`` is a plain read of stored files,
-    it is first written to the shared checkpoint folder.
+    it is first written to the shared checkpoint folder. ``silver_rows``, when
+    known, lets the row-count bound for numbering come from the dimensions.
     """
     if not silver_is_stored:
         silver = materialize(silver, "silver")
     rows = fact_rows(silver, company, industry, location, date, with_position=True)
-    keyed = dense_key(rows, "fact_id", order_by=SOURCE_POSITION + ["location_id"], num_partitions=num_partitions)
+    bound = None
+    if silver_rows is not None:
+        # Each silver row yields as many fact rows as location rows share its
+        # join key (at least one): a bound read from the small dimension.
+        per_key = location.groupBy("city", "country", "latitude", "longitude").count()
+        bound = silver_rows * max(per_key.agg(F.max("count")).first()[0] or 1, 1)
+    keyed = dense_key(
+        rows, "fact_id", order_by=SOURCE_POSITION + ["location_id"], num_partitions=num_partitions, max_rows=bound
+    )
     return keyed.drop(*SOURCE_POSITION)
 
 
