@@ -27,7 +27,7 @@ from starmart.schema import MART_SCHEMA
 from starmart.session import materialize, scratch_path, warehouse_root
 from starmart.sources.catalog import Warehouse, find_table
 from starmart.sources.files import export_csv, read_csv
-from starmart.sources.tables import EVENTS, FEED_LINES, LOOKUP, read_source
+from starmart.sources.tables import EVENTS, FEED_LINES, LOOKUP, read_source, spread
 
 
 # ---------------------------------------------------------------- inputs
@@ -50,7 +50,7 @@ def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, enriched snapshot rows (see ``plans.bronze.ingest_bronze``)."""
-    return bronze_plan.ingest_bronze(events(spark, folder), lookup(spark, folder))
+    return bronze_plan.ingest_bronze(spread(events(spark, folder)), lookup(spark, folder))
 
 
 def staging_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +344,7 @@ def lookup_coordinate_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_csv_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_plan.parse_feed(feed_lines(spark, folder))
+    return feed_plan.parse_feed(spread(feed_lines(spark, folder)))
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:

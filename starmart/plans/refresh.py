@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from starmart.plans import audits, bronze, mart, silver, star
 from starmart.schema import BRONZE_SCHEMA
 from starmart.sources.catalog import Warehouse
+from starmart.sources.tables import spread
 
 BRONZE = ("bronze", "bronze_layoffs")
 STAGING = ("staging", "stg_layoffs")
@@ -85,7 +86,7 @@ class RefreshResult:
 def _run_step(wh: Warehouse, step: str, events: DataFrame, lookup: DataFrame, result: RefreshResult) -> None:
     if step == "bronze":
         wh.bootstrap(*BRONZE, BRONZE_SCHEMA)
-        result.rows_written["bronze"] = wh.publish(bronze.ingest_bronze(events, lookup), *BRONZE)
+        result.rows_written["bronze"] = wh.publish(bronze.ingest_bronze(spread(events), lookup), *BRONZE)
     elif step == "staging":
         wh.publish_view(silver.staging_view_sql(wh.qualified(*BRONZE)), *STAGING)
     elif step == "silver":

@@ -87,9 +87,9 @@ def test_fact_ids_follow_source_positions_under_any_partitioning(spark, built):
     from starmart.plans import star
 
     a = rows_of(star.fact_layoffs(built.silver, built.company, built.industry, built.location, built.date,
-                                  num_partitions=3))
+                                  num_partitions=3, silver_is_stored=True))
     b = rows_of(star.fact_layoffs(built.silver, built.company, built.industry, built.location, built.date,
-                                  num_partitions=11))
+                                  num_partitions=11, silver_is_stored=True))
     c = rows_of(built.fact)
     assert a == b == c
 
