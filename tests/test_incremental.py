@@ -80,3 +80,19 @@ def test_stored_mart_rewrites_only_touched_quarters(spark, sf_small):
         assert after_files[key] == before_files[key], key
     for key in touched & set(after_files):
         assert after_files[key] != before_files.get(key), key
+
+
+def test_append_feed_to_bronze(spark, sf_small):
+    import pytest
+
+    from starmart.plans import refresh
+
+    wh = _warehouse(spark, "append_feed")
+    lines, lk = jobs.feed_lines(spark, sf_small), jobs.lookup(spark, sf_small)
+    refresh.refresh_warehouse(jobs.events(spark, sf_small), lk, wh)
+    before = wh.table(*refresh.BRONZE).count()
+    added = incremental.append_feed_to_bronze(wh, lines, lk)
+    assert wh.table(*refresh.BRONZE).count() == before + added == jobs.feed_append_to_bronze(spark, sf_small).count()
+    with pytest.raises(FileExistsError):
+        incremental.append_feed_to_bronze(wh, lines, lk, mode="errorifexists")
+    assert rows_of(wh.table(*refresh.BRONZE)) == rows_of(jobs.feed_append_to_bronze(spark, sf_small))
