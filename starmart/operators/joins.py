@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +15,63 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
+    ``max_rows`` defaults to ``BROADCAST_ROW_LIMIT``. The check reads at most
+    ``max_rows + 1`` rows, so it stays cheap even when the side turns out to be large.
     """
+    max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Keys holding more than 1 / HOT_KEY_SHARE of the rows count as hot; there can
+# be at most HOT_KEY_SHARE of them, so their dimension rows are safe to broadcast.
+HOT_KEY_SHARE = 1000
+
+
+def skew_aware_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    max_broadcast_rows: int | None = None,
+    hot_key_share: int | None = None,
+) -> DataFrame:
+    """Left join on plain equality of all key pairs, safe when one key holds a large share of rows.
+
+    Column names of the two sides must not overlap. A right side under the
+    broadcast bound is simply broadcast. Otherwise the left rows are split:
+
+    * rows with a null key part cannot match and bypass the join;
+    * rows whose key holds more than ``1 / hot_key_share`` of the left rows
+      (at most ``hot_key_share`` such keys, found by one partial aggregate)
+      join a broadcast of just those keys' right rows, map-side;
+    * all other rows take an ordinary shuffle join, now free of hot keys.
+
+    ``max_broadcast_rows`` and ``hot_key_share`` default to ``BROADCAST_ROW_LIMIT``
+    and ``HOT_KEY_SHARE``.
+    """
+    max_broadcast_rows = BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
+    hot_key_share = HOT_KEY_SHARE if hot_key_share is None else hot_key_share
+    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        cond = reduce(lambda a, b: a & b, [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)])
+        return left.join(F.broadcast(right), cond, "left")
+    columns = left.columns + right.columns
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in left_keys])
+    unkeyed = left.where(~present).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    )
+    keyed = left.where(present)
+    counts = keyed.groupBy(*left_keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    hot = F.broadcast(counts.where(F.col("_rows") * hot_key_share > total).select(*left_keys))
+    hot_right = right.join(
+        hot.select(*[F.col(lk).alias(rk) for lk, rk in zip(left_keys, right_keys)]), list(right_keys), "left_semi"
+    )
+    cond = reduce(lambda a, b: a & b, [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)])
+    hot_part = keyed.join(hot, list(left_keys), "left_semi").join(bounded_broadcast(hot_right, max_broadcast_rows), cond, "left")
+    cold_part = keyed.join(hot, list(left_keys), "left_anti").join(right, cond, "left")
+    return hot_part.select(*columns).unionByName(cold_part.select(*columns)).unionByName(unkeyed.select(*columns))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import nan_to_null, parse_event_date, parse_number, strip_unicode
-from starmart.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from starmart.operators.joins import bounded_broadcast
 from starmart.schema import MEASURE, MEASURE_COLUMNS
 
 # Sources a filled coordinate can come from.
@@ -41,7 +41,7 @@ def parse_lookup(lookup: DataFrame) -> DataFrame:
     return parsed.withColumn("in_range", F.coalesce(in_range, F.lit(False)))
 
 
-def _lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
+def _lookup_side(lookup: DataFrame, max_rows: int | None) -> DataFrame:
     side = lookup.select(
         strip_unicode("location_HQ").alias("_lookup_city"),
         parse_number("latitude").alias("_lookup_latitude"),
@@ -65,7 +65,7 @@ def _typed(name: str) -> Column:
 def ingest_bronze(
     events: DataFrame,
     lookup: DataFrame,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int | None = None,
     with_sources: bool = False,
 ) -> DataFrame:
     """Type the event rows and fill missing coordinates from the lookup.

@@ -1,10 +1,11 @@
 """Star schema: four dimensions with dense keys, the fact and the flat map extract.
 
 Dimensions come from ``distinct`` (partial aggregation collapses hot values
-before the shuffle) and ``dense_key`` (no single-partition window). The fact
-attaches keys with left joins: dimensions under the broadcast bound are
-broadcast, larger ones (the company dimension grows with the data) take a
-shuffle join whose skewed partitions adaptive execution splits.
+before the shuffle) and ``dense_key`` (no single-partition window over large
+inputs). The fact attaches keys with left joins: dimensions under the
+broadcast bound are broadcast; the company and location dimensions, which
+grow with the data, otherwise take a shuffle join with their hot keys split
+off and joined map-side.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import bounded_broadcast
+from starmart.operators.joins import bounded_broadcast, skew_aware_left_join
 from starmart.operators.keys import dense_key
 from starmart.schema import COORDINATE
 from starmart.session import materialize
@@ -124,32 +125,25 @@ def fact_rows(
         "layoff_percentage",
         "funds_raised_mil",
     )
-    c = bounded_broadcast(
-        company.select("company_id", F.col("company_name").alias("_c_name"), F.col("stage_group").alias("_c_stage"))
-    )
+    c = company.select("company_id", F.col("company_name").alias("_c_name"), F.col("stage_group").alias("_c_stage"))
     i = bounded_broadcast(industry.select("industry_id", F.col("industry_name").alias("_i_name")))
     d = bounded_broadcast(date.select("date_id", F.col("full_date").alias("_d_date")))
-    loc = bounded_broadcast(
-        location.select(
-            "location_id",
-            F.col("city").alias("_l_city"),
-            F.col("country").alias("_l_country"),
-            F.col("latitude").alias("_l_lat"),
-            F.col("longitude").alias("_l_lon"),
-        )
+    loc = location.select(
+        "location_id",
+        F.col("city").alias("_l_city"),
+        F.col("country").alias("_l_country"),
+        F.col("latitude").alias("_l_lat"),
+        F.col("longitude").alias("_l_lon"),
     )
-    joined = (
-        s.join(c, (F.col("company_name") == F.col("_c_name")) & (F.col("stage_group") == F.col("_c_stage")), "left")
-        .join(i, F.col("industry_clean") == F.col("_i_name"), "left")
-        .join(d, F.col("date_layoffs") == F.col("_d_date"), "left")
-        .join(
-            loc,
-            (F.col("_city") == F.col("_l_city"))
-            & (F.col("_country") == F.col("_l_country"))
-            & (F.col("_lat") == F.col("_l_lat"))
-            & (F.col("_lon") == F.col("_l_lon")),
-            "left",
-        )
+    # Company and location dimensions grow with the data: above the broadcast
+    # bound they take a shuffle join with hot keys split off (see
+    # skew_aware_left_join); industries and dates stay small.
+    joined = skew_aware_left_join(s, c, ["company_name", "stage_group"], ["_c_name", "_c_stage"])
+    joined = joined.join(i, F.col("industry_clean") == F.col("_i_name"), "left").join(
+        d, F.col("date_layoffs") == F.col("_d_date"), "left"
+    )
+    joined = skew_aware_left_join(
+        joined, loc, ["_city", "_country", "_lat", "_lon"], ["_l_city", "_l_country", "_l_lat", "_l_lon"]
     )
     return joined.select(
         *(SOURCE_POSITION if with_position else []),
