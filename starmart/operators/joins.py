@@ -27,6 +27,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return df
 
 
+def bounded_broadcast_all(dfs: Sequence[DataFrame], max_rows: int | None = None) -> list[DataFrame]:
+    """``bounded_broadcast`` for several sides, with all size checks run as one job."""
+    max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    counts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate(dfs)
+    ]
+    sizes = dict(reduce(DataFrame.unionByName, counts).collect()) if counts else {}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
+
+
 # Keys holding more than 1 / HOT_KEY_SHARE of the rows count as hot; there can
 # be at most HOT_KEY_SHARE of them, so their dimension rows are safe to broadcast.
 HOT_KEY_SHARE = 1000
