@@ -58,10 +58,11 @@ def dense_key(
     columns = df.columns
     if order_by:
         order = _ascending(order_by) + _ascending([c for c in columns if c not in order_by])
-        small = (max_rows is not None and max_rows <= single_task_rows) or (
-            df.limit(single_task_rows + 1).count() <= single_task_rows
+        small = num_partitions is None and (
+            (max_rows is not None and max_rows <= single_task_rows)
+            or df.limit(single_task_rows + 1).count() <= single_task_rows
         )
-        if num_partitions is None and small:
+        if small:
             number = F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(start - 1)
             return df.select(number.alias(name), *columns)
     checkpoint_dir(spark)
@@ -69,9 +70,8 @@ def dense_key(
     staged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) if order_by else df
     staged = staged.checkpoint(eager=True)
 
-    counts = dict(
-        staged.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    )
+    # One row per partition: the only values that reach the driver.
+    counts = dict(staged.groupBy(F.spark_partition_id().alias("p")).count().collect())
     offsets, running = [], start
     for p in range(staged.rdd.getNumPartitions()):
         offsets.append(running)
