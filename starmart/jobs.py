@@ -247,6 +247,14 @@ def layoff_size_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return reports.layoff_size_buckets(silver_standardized(spark, folder))
 
 
+def split_company_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.split_company_keys(dim_company(spark, folder))
+
+
+def monthly_layoff_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_layoff_trend(silver_standardized(spark, folder))
+
+
 def approx_layoff_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_layoff_quantiles(silver_standardized(spark, folder))
 

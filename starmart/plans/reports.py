@@ -321,6 +321,42 @@ def layoff_size_buckets(silver: DataFrame, focus: str = FOCUS_COUNTRY) -> DataFr
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
+def split_company_keys(company: DataFrame) -> DataFrame:
+    """Companies carried under several company keys because their stage group changed.
+
+    The company dimension's grain is (name, stage group), so a company that
+    moved from one funding stage group to another has one key per group;
+    analysts counting companies by key should know which ones. The groups of
+    one company are at most the six stage groups, so listing them is bounded.
+    """
+    return (
+        company.groupBy("company_name")
+        .agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.array_sort(F.collect_list("stage_group")).alias("stage_groups"),
+            F.min("company_id").alias("first_key"),
+            F.max("company_id").alias("last_key"),
+        )
+        .where(F.col("keys") > 1)
+    )
+
+
+def monthly_layoff_trend(silver: DataFrame, focus: str = FOCUS_COUNTRY) -> DataFrame:
+    """Per calendar month and scope: events, distinct companies and headcount."""
+    d = F.col("date_layoffs")
+    return (
+        silver.where(d.isNotNull())
+        .groupBy(
+            F.year(d).alias("year"), F.month(d).alias("month"), region_scope("country", focus).alias("region_scope")
+        )
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("company_name").cast("long").alias("companies"),
+            F.sum(_laid_off()).cast("decimal(28,4)").alias("total_layoffs"),
+        )
+    )
+
+
 APPROX_ACCURACY = 10000
 
 
@@ -361,6 +397,15 @@ JOIN ({DIM_COMPANY_SQL}) c USING (company_id)
 JOIN ({DIM_INDUSTRY_SQL}) i USING (industry_id)
 JOIN ({DIM_DATE_SQL}) d USING (date_id)"""
     return {
+        "split_company_keys": f"""
+SELECT company_name, count(*) AS keys, list_sort(list(stage_group)) AS stage_groups,
+       min(company_id) AS first_key, max(company_id) AS last_key
+FROM ({DIM_COMPANY_SQL}) c GROUP BY ALL HAVING count(*) > 1""",
+        "monthly_layoff_trend": f"""
+SELECT CAST(year(date_layoffs) AS INTEGER) AS year, CAST(month(date_layoffs) AS INTEGER) AS month,
+       {scope} AS region_scope, count(*) AS events, count(DISTINCT company_name) AS companies,
+       CAST(sum({lo}) AS DECIMAL(28,4)) AS total_layoffs
+FROM {silver} s WHERE date_layoffs IS NOT NULL GROUP BY ALL""",
         "mart_slice": f"SELECT * FROM {mart} m WHERE year = 2023 AND region_scope = 'Indonesia' AND industry = 'Fintech'",
         "sector_comparison": f"""
 SELECT industry, region_scope, CAST(sum(total_companies_impacted) AS BIGINT) AS companies,
