@@ -25,6 +25,11 @@ def build_session(app_name: str = "starmart", master: str | None = None, conf: d
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Target size of shuffle partitions after adaptive coalescing and of
+        # file splits at scan time: large enough to keep task counts sane at
+        # 100 TB, small enough to sort and aggregate in executor memory.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
