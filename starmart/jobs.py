@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.keys import extend_keys
 from starmart.operators.versions import latest_versions
-from starmart.plans import audits, reports
+from starmart.plans import audits, constrained, reports
 from starmart.plans import bronze as bronze_plan
 from starmart.plans import feed as feed_plan
 from starmart.plans import mart as mart_plan
@@ -457,6 +457,4 @@ def constrained_star(spark: SparkSession, folder: str) -> DataFrame:
 
     An insert into the constrained tables is refused when any count is above 0.
     """
-    from starmart.plans import constrained
-
     return constrained.violations(constrained.build(ingest_bronze(spark, folder)))

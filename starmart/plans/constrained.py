@@ -1,7 +1,7 @@
 """Standalone variant of the star with declared constraints.
 
-Silver keeps the raw column names; keys are serial (dense, in first-seen
-order is not needed, so sorted order is used); every declared column length,
+Silver keeps the raw column names; keys are serial (dense 1..N, assigned in
+sorted order so they repeat across runs); every declared column length,
 primary key and foreign key is checked before any row is inserted, and the
 insert is refused as a whole when one fails. Tables are created with declared
 ``VARCHAR(n)`` types, so Spark itself also rejects over-long strings on insert.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from starmart.functions import group_stage, normalize_industry
 from starmart.operators.keys import dense_key
 from starmart.operators.quality import check_relationship, check_unique
+from starmart.plans import silver as silver_plan
+from starmart.plans import star
 from starmart.plans.star import decimal_coordinate
 from starmart.sources.catalog import Warehouse
 
@@ -85,9 +87,6 @@ def build(bronze: DataFrame) -> dict[str, DataFrame]:
         F.quarter("full_date").alias("quarter"),
         F.year("full_date").alias("year"),
     )
-    from starmart.plans import silver as silver_plan
-    from starmart.plans import star
-
     fact = star.fact_layoffs(silver_plan.silver(bronze), company, industry, location, dates)
     return {"dim_company": company, "dim_industry": industry, "dim_location": location, "dim_date": dates, "fact_layoffs": fact}
 

@@ -113,3 +113,21 @@ def test_fan_out_variants(spark, extra_lookup, extra_event, bronze_rows, fact_ro
     assert dup.count() == (1 if extra_lookup else 0)
     extra = audits.location_fanout_report(s, dims[2]).agg(F.sum("extra_fact_rows")).first()[0] or 0
     assert extra == fact_rows - s.count()
+
+
+def test_constrained_insert_refuses_over_long_names(spark, tmp_path):
+    from starmart.plans import constrained
+    from starmart.sources.catalog import Warehouse
+
+    lookup = spark.createDataFrame(LOOKUP, LOOKUP_SCHEMA)
+    wh = Warehouse(spark, str(tmp_path), {"gold": "gold_constrained"})
+    tables = constrained.build(bronze.ingest_bronze(_events(spark, EVENTS), lookup))
+    assert all(r["violations"] == 0 for r in constrained.violations(tables).collect())
+    constrained.insert(tables, wh)
+    assert spark.table(wh.qualified("gold", "fact_layoffs")).count() == 8
+    # Made-up company name longer than the declared 255 characters.
+    long_name = [("X" * 300,) + EVENTS[0][1:]]
+    bad = constrained.build(bronze.ingest_bronze(_events(spark, EVENTS + long_name), lookup))
+    with pytest.raises(constrained.ConstraintViolation, match="length_company_name_255"):
+        constrained.insert(bad, wh)
+    assert spark.table(wh.qualified("gold", "dim_company")).count() == 7
