@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be shipped whole to every task.
@@ -50,13 +50,18 @@ def skew_aware_left_join(
     right_keys: Sequence[str],
     max_broadcast_rows: int | None = None,
     hot_key_share: int | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Left join on plain equality of all key pairs, safe when one key holds a large share of rows.
+    """Left join on equality of all key pairs, safe when one key holds a large share of rows.
 
-    Column names of the two sides must not overlap. A right side under the
-    broadcast bound is simply broadcast. Otherwise the left rows are split:
+    Column names of the two sides must not overlap. Keys compare with plain
+    equality, or with null-safe equality (null matches null) when
+    ``null_safe``. A right side under the broadcast bound is simply
+    broadcast. Otherwise the left rows are split:
 
-    * rows with a null key part cannot match and bypass the join;
+    * rows with a null key part bypass the shuffle: with plain equality they
+      cannot match; with ``null_safe`` they join the right rows that have a
+      null key part, broadcast behind a size check;
     * rows whose key holds more than ``1 / hot_key_share`` of the left rows
       (at most ``hot_key_share`` such keys, found by one partial aggregate)
       join a broadcast of just those keys' right rows, map-side;
@@ -67,14 +72,25 @@ def skew_aware_left_join(
     """
     max_broadcast_rows = BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
     hot_key_share = HOT_KEY_SHARE if hot_key_share is None else hot_key_share
+
+    def equal(a: str, b: str) -> Column:
+        return F.col(a).eqNullSafe(F.col(b)) if null_safe else F.col(a) == F.col(b)
+
+    cond = reduce(lambda a, b: a & b, [equal(lk, rk) for lk, rk in zip(left_keys, right_keys)])
     if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        cond = reduce(lambda a, b: a & b, [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)])
         return left.join(F.broadcast(right), cond, "left")
     columns = left.columns + right.columns
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in left_keys])
-    unkeyed = left.where(~present).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    )
+    if null_safe:
+        right_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in right_keys])
+        unkeyed = left.where(~present).join(
+            bounded_broadcast(right.where(~right_present), max_broadcast_rows), cond, "left"
+        )
+        right = right.where(right_present)
+    else:
+        unkeyed = left.where(~present).select(
+            *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+        )
     keyed = left.where(present)
     counts = keyed.groupBy(*left_keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
@@ -82,7 +98,6 @@ def skew_aware_left_join(
     hot_right = right.join(
         hot.select(*[F.col(lk).alias(rk) for lk, rk in zip(left_keys, right_keys)]), list(right_keys), "left_semi"
     )
-    cond = reduce(lambda a, b: a & b, [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)])
     hot_part = keyed.join(hot, list(left_keys), "left_semi").join(bounded_broadcast(hot_right, max_broadcast_rows), cond, "left")
     cold_part = keyed.join(hot, list(left_keys), "left_anti").join(right, cond, "left")
     return hot_part.select(*columns).unionByName(cold_part.select(*columns)).unionByName(unkeyed.select(*columns))

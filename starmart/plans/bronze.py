@@ -2,7 +2,8 @@
 
 One lazy plan: a scan of the events, a broadcast of the (size-checked) city
 lookup and a left join. The events are never shuffled, so a city holding a
-large share of all rows costs nothing extra.
+large share of all rows costs nothing extra. Should a lookup ever exceed the
+broadcast bound, the join splits hot cities off and shuffles only the rest.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import nan_to_null, parse_event_date, parse_number, strip_unicode
-from starmart.operators.joins import bounded_broadcast
+from starmart.operators.joins import skew_aware_left_join
 from starmart.schema import MEASURE, MEASURE_COLUMNS
 
 # Sources a filled coordinate can come from.
@@ -41,13 +42,12 @@ def parse_lookup(lookup: DataFrame) -> DataFrame:
     return parsed.withColumn("in_range", F.coalesce(in_range, F.lit(False)))
 
 
-def _lookup_side(lookup: DataFrame, max_rows: int | None) -> DataFrame:
-    side = lookup.select(
+def _lookup_side(lookup: DataFrame) -> DataFrame:
+    return lookup.select(
         strip_unicode("location_HQ").alias("_lookup_city"),
         parse_number("latitude").alias("_lookup_latitude"),
         parse_number("longitude").alias("_lookup_longitude"),
     )
-    return bounded_broadcast(side, max_rows)
 
 
 def _typed(name: str) -> Column:
@@ -77,8 +77,9 @@ def ingest_bronze(
     With ``with_sources`` two extra columns tell where each coordinate came from.
     """
     typed = events.select(*[_typed(c) for c in events.columns])
-    side = _lookup_side(lookup, max_broadcast_rows)
-    joined = typed.join(side, typed["Location_HQ"].eqNullSafe(side["_lookup_city"]), "left")
+    joined = skew_aware_left_join(
+        typed, _lookup_side(lookup), ["Location_HQ"], ["_lookup_city"], max_broadcast_rows, null_safe=True
+    )
     fill = {
         c: F.coalesce(F.col(c), F.col(f"_lookup_{c}")).alias(c) for c in ("latitude", "longitude")
     }

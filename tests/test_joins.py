@@ -46,3 +46,28 @@ def test_fact_is_the_same_when_dimensions_exceed_the_broadcast_bound(spark, sf_s
     monkeypatch.setattr(joins, "HOT_KEY_SHARE", 50)
     got = rows_of(star.fact_rows(built.silver, built.company, built.industry, built.location, built.date))
     assert got == want
+
+
+def test_null_safe_skew_aware_join_matches_nulls(spark):
+    # Made-up rows: null keys on both sides must meet, and a hot key takes a third of the rows.
+    left = spark.range(600).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("c"), (F.col("id") % 20).cast("string"))).alias("city"),
+        F.col("id").alias("v"),
+    )
+    right = spark.createDataFrame(
+        [("hot", 1.0), (None, 2.0)] + [(f"c{i}", float(i)) for i in range(15)], "r_city string, lat double"
+    )
+    plain = left.join(right, F.col("city").eqNullSafe(F.col("r_city")), "left")
+    split = skew_aware_left_join(left, right, ["city"], ["r_city"], max_broadcast_rows=3, hot_key_share=5, null_safe=True)
+    assert rows_of(split) == rows_of(plain)
+
+
+def test_bronze_is_the_same_when_the_lookup_exceeds_the_broadcast_bound(spark, sf_small, monkeypatch):
+    from starmart import jobs
+    from starmart.operators import joins
+
+    want = rows_of(jobs.ingest_bronze(spark, sf_small))
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 50)
+    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 20)
+    assert rows_of(jobs.ingest_bronze(spark, sf_small)) == want
