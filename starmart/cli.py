@@ -21,6 +21,8 @@ def main(argv: list[str]) -> int:
     result = refresh.refresh_warehouse(jobs.events(spark, folder), jobs.lookup(spark, folder), jobs.warehouse(spark, root))
     for phase, ok in result.phases:
         print(f"{phase}: {'ok' if ok else 'FAILED'}")
+    for step, seconds in result.seconds.items():
+        print(f"  step {step}: {seconds:.2f} s")
     for name, failures in result.failed_checks:
         print(f"  check {name}: {failures} failures")
     for error in result.errors:
