@@ -60,3 +60,14 @@ def test_mart_pushes_filters_and_prunes_columns(spark, built, capsys):
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "funding_stage" not in read_schema and "company_name" in read_schema
     assert "partial_count(distinct" in plan or "partial_sum" in plan
+
+
+def test_spread_leaves_split_inputs_alone(spark, capsys):
+    from starmart.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    split = spark.range(1000, numPartitions=cores * 2)
+    assert spread(split) is split
+    single = spread(spark.range(1000, numPartitions=1))
+    assert single.rdd.getNumPartitions() == cores
+    assert "RoundRobinPartitioning" in _plan(single, capsys)
