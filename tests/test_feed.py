@@ -172,3 +172,16 @@ def test_latest_versions_one_per_event(spark, sf_odd):
     assert latest.count() == events.select("event_no").distinct().count()
     newest = events.groupBy("event_no").agg(F.max("Date_added").alias("m"))
     assert latest.join(newest, "event_no").where(F.col("Date_added") != F.col("m")).count() == 0
+
+
+def test_file_without_source_column(spark):
+    # Made-up delivered file whose header lacks the Source column.
+    names = [c for c in EVENT_COLUMNS if c != "Source"]
+    values = {c: "" for c in names}
+    values.update(event_no="77", Company="Acme", Laid_Off="12", Date_added="2026-04-01 09:30:00")
+    rows = [("b.csv", 1, ",".join(names)), ("b.csv", 2, ",".join(values[c] for c in names))]
+    df = spark.createDataFrame(rows, FEED_LINE_SCHEMA)
+    parsed = feed.parse_feed(df).collect()
+    assert len(parsed) == 1 and parsed[0]["Source"] is None and parsed[0]["event_no"] == 77
+    drift = feed.header_drift(df).collect()[0]
+    assert drift["missing_columns"] == ["Source"] and drift["unknown_columns"] == [] and not drift["reordered"]
