@@ -14,8 +14,6 @@ import pytest
 
 from starmart.session import build_session
 
-SOURCE_TABLES = ("layoff_events", "city_coordinates", "event_feed_lines")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -70,10 +68,10 @@ def rows_of(df) -> Counter:
 
 def oracle_rows(sql: str, folder: str) -> Counter:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(folder)):
+        if file.endswith(".parquet"):
+            name = file[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return Counter(tuple(normalize(v) for v in row) for row in con.execute(sql).fetchall())
 
 
