@@ -14,6 +14,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from starmart.llm.workers import batch_column
 
 UNRANKED = np.iinfo(np.int64).max
 #: Characters of text handled at once, and distinct pieces remembered per worker.
-BATCH_CHARS = 4_000_000
-MEMORY_PIECES = 300_000
+BATCH_CHARS = 1_000_000
+MEMORY_PIECES = 200_000
 
 # Classes of the characters below U+0300 whose runs form pre-tokens.
 HARD, LETTER, NUMBER, OTHER, SPACE = range(5)
@@ -259,25 +260,16 @@ class Encoder:
                         keys.extend(rest)
                 cuts.append(keys)
             new = [k for k in set().union(*cuts) if k not in self.known]
-            found = dict(zip(new, self._solve(new), strict=True)) if new else {}
-            if len(self.known) + len(found) <= MEMORY_PIECES:
-                self.known.update(found)
-                values = self.known
-            else:
-                values = _Either(found, self.known)
-            out.extend(b"".join(map(values.__getitem__, keys)) for keys in cuts)
+            if new:
+                self.known.update(zip(new, self._solve(new), strict=True))
+            out.extend(b"".join(map(self.known.__getitem__, keys)) for keys in cuts)
+            self.known = trimmed(self.known)
         return out
 
 
-class _Either(dict):
-    """The new pieces of a batch, then those remembered before."""
-
-    def __init__(self, new: dict, known: dict):
-        super().__init__(new)
-        self.known = known
-
-    def __missing__(self, key):
-        return self.known[key]
+def trimmed(known: dict) -> dict:
+    """What to remember for the next batch: the oldest entries, which hold the frequent ones."""
+    return known if len(known) <= MEMORY_PIECES else dict(islice(known.items(), MEMORY_PIECES // 2))
 
 
 class Decoder:
@@ -324,13 +316,10 @@ class TokenCounter:
                 extra.append(sum(p in specials for p in parts))
                 cuts.append([x for p in parts if p and p not in specials for x in cut(p)])
             new = [k for k in set().union(*cuts) if k not in self.known]
-            found = dict(zip(new, self._solve(new), strict=True)) if new else {}
-            if len(self.known) + len(found) <= MEMORY_PIECES:
-                self.known.update(found)
-                values = self.known
-            else:
-                values = _Either(found, self.known)
-            out.extend(n + sum(map(values.__getitem__, keys)) for n, keys in zip(extra, cuts, strict=True))
+            if new:
+                self.known.update(zip(new, self._solve(new), strict=True))
+            out.extend(n + sum(map(self.known.__getitem__, keys)) for n, keys in zip(extra, cuts, strict=True))
+            self.known = trimmed(self.known)
         return out
 
 

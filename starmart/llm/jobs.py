@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, credentials, mixing, page_text, simhash, top_scores, toxicity, vector_groups
+from starmart.llm import bpe, credentials, mixing, page_text, repeats, simhash, top_scores, toxicity, vector_groups
 
 #: Longest text, in tokens, that fits one training sequence.
 SEQUENCE_TOKENS = 2048
@@ -99,3 +99,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, folder, "pages").select("page_id", "url", page_text.page_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that came before."""
+    cleaned = repeats.remove_repeats(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -26,8 +26,6 @@ SEED = 42
 SEGMENTS = ((41, 23), (18, 23), (0, 18))
 #: The Golay code's generator x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
-#: Bytes of text hashed at once.
-BATCH_BYTES = 4_000_000
 
 # The five primes of XXH64.
 _P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (
@@ -118,16 +116,7 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     of the shingles' XXH64 hashes, repeats included, have it set.
     """
 
-    def prints(texts: list) -> np.ndarray:
-        out, size, start = [np.empty(0, np.int64)], 0, 0
-        for i, text in enumerate(texts):
-            size += len(text or "")
-            if size >= BATCH_BYTES or i == len(texts) - 1:
-                out.append(fingerprints([x or "" for x in texts[start : i + 1]], shingle))
-                size, start = 0, i + 1
-        return np.concatenate(out)
-
-    return batch_column(prints, "long", pa.int64(), text)
+    return batch_column(lambda texts: fingerprints([x or "" for x in texts], shingle), "long", pa.int64(), text)
 
 
 def _golay_errors() -> np.ndarray:

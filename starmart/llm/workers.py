@@ -24,12 +24,18 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, known)])
 
 
+#: Bytes of input turned into Python objects at once.
+SLICE_BYTES = 4_000_000
+
+
 def batch_column(values: Callable[[list], list], kind: str, arrow: pa.DataType, source: Column) -> Column:
     """A column of type ``kind`` that ``values`` computes from the list of a batch's input values."""
     share_package(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(values(batch.to_pylist()), arrow)
+            rows = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+            parts = [pa.array(values(batch.slice(i, rows).to_pylist()), arrow) for i in range(0, len(batch), rows)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], arrow)
 
     return F.arrow_udf(run, kind)(source)
