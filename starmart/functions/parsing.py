@@ -15,6 +15,9 @@ from pyspark.sql.types import DataType, DoubleType
 # and the other separators that ``trim`` leaves behind.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+# A decimal number; type suffixes, hexadecimal digits and words such as "inf" are not part of one.
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -40,7 +43,8 @@ def parse_number(c: Column | str, to: DataType = DoubleType()) -> Column:
     Anything that is not a number of that type (``1,200``, ``~200``, an empty
     string, a fraction for an integer type) gives null. NaN gives null.
     """
-    value = strip_unicode(c).try_cast(to)
+    text = strip_unicode(c)
+    value = F.when(text.rlike(_NUMBER_TEXT), text).try_cast(to)
     if isinstance(to, DoubleType):
         value = nan_to_null(value)
     return value

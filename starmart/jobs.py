@@ -9,6 +9,7 @@ when called. They compose the plans; none collects table data to the driver.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,13 @@ from starmart.plans import mart as mart_plan
 from starmart.plans import refresh as refresh_plan
 from starmart.plans import silver as silver_plan
 from starmart.plans import star
-from starmart.schema import MART_SCHEMA
+from starmart.schema import BRONZE_SCHEMA, MART_SCHEMA
 from starmart.session import materialize, scratch_path, warehouse_root
 from starmart.sources.catalog import Warehouse, find_table
 from starmart.sources.files import export_csv, read_csv
 from starmart.sources.tables import EVENTS, FEED_LINES, LOOKUP, read_source, spread
 
+log = logging.getLogger(__name__)
 
 # ---------------------------------------------------------------- inputs
 
@@ -48,33 +50,61 @@ def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- build
 
 
-def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, enriched snapshot rows (see ``plans.bronze.ingest_bronze``)."""
     return bronze_plan.ingest_bronze(spread(events(spark, folder)), lookup(spark, folder))
 
 
+def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return silver_plan.silver(bronze_rows(spark, folder))
+
+
+def mart_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return mart_plan.comparison_mart(silver_rows(spark, folder))
+
+
+def _published(rows: DataFrame, target: tuple[str, str]) -> DataFrame:
+    """Replace the rows of a warehouse table and return what is stored."""
+    wh = warehouse(rows.sparkSession)
+    wh.publish(rows, *target, count=False)
+    return wh.table(*target)
+
+
+def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the snapshot into the bronze table, created empty if absent, and log the rows written."""
+    wh = warehouse(spark)
+    wh.bootstrap(*refresh_plan.BRONZE, BRONZE_SCHEMA)
+    written = wh.publish(bronze_rows(spark, folder), *refresh_plan.BRONZE)
+    log.info("%d rows written to %s", written, ".".join(refresh_plan.BRONZE))
+    return wh.table(*refresh_plan.BRONZE)
+
+
 def staging_view(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_plan.staging(ingest_bronze(spark, folder))
+    """Publish the analysis columns of the stored bronze table as a view in the staging layer."""
+    ingest_bronze(spark, folder)
+    wh = warehouse(spark)
+    wh.publish_view(silver_plan.staging_view_sql(wh.qualified(*refresh_plan.BRONZE)), *refresh_plan.STAGING)
+    return wh.table(*refresh_plan.STAGING)
 
 
 def silver_standardized(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_plan.silver(ingest_bronze(spark, folder))
+    return _published(silver_rows(spark, folder), refresh_plan.SILVER)
 
 
 def dim_company(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_company(silver_standardized(spark, folder))
+    return _published(star.dim_company(silver_rows(spark, folder)), refresh_plan.DIM_COMPANY)
 
 
 def dim_industry(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_industry(silver_standardized(spark, folder))
+    return _published(star.dim_industry(silver_rows(spark, folder)), refresh_plan.DIM_INDUSTRY)
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_location(silver_standardized(spark, folder))
+    return _published(star.dim_location(silver_rows(spark, folder)), refresh_plan.DIM_LOCATION)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_date(silver_standardized(spark, folder))
+    return _published(star.dim_date(silver_rows(spark, folder)), refresh_plan.DIM_DATE)
 
 
 class Star:
@@ -92,7 +122,7 @@ class Star:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return materialize(silver_standardized(self.spark, self.folder), "silver")
+        return materialize(silver_rows(self.spark, self.folder), "silver")
 
     @cached_property
     def silver_rows(self) -> int:
@@ -132,22 +162,23 @@ class Star:
 
 
 def fact_layoffs(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).fact
+    return _published(Star(spark, folder).fact, refresh_plan.FACT)
 
 
 def comparison_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: quarterly distinct companies and headcount, focus country versus the rest."""
-    return mart_plan.comparison_mart(silver_standardized(spark, folder))
+    """Flagship: quarterly distinct companies and headcount, focus country versus the rest, stored in the gold layer."""
+    return _published(mart_rows(spark, folder), refresh_plan.MART)
 
 
 def map_extract(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star(spark, folder)
-    return star.map_extract(s.fact_rows, s.company, s.industry, s.location, s.date)
+    """The map extract as a headed CSV folder in the session's scratch space, read back."""
+    return export_map_extract(spark, folder, scratch_path(spark, "map-csv"))
 
 
 def export_map_extract(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Write the map extract as a headed CSV folder at ``path`` and return the rows read back."""
-    rows = map_extract(spark, folder)
+    s = Star(spark, folder)
+    rows = star.map_extract(s.fact_rows, s.company, s.industry, s.location, s.date)
     export_csv(rows, path)
     return read_csv(spark, path, rows.schema)
 
@@ -156,122 +187,123 @@ def export_map_extract(spark: SparkSession, folder: str, path: str) -> DataFrame
 
 
 def mart_slice(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mart_slice(comparison_mart(spark, folder))
+    return reports.mart_slice(mart_rows(spark, folder))
 
 
 def sector_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sector_comparison(comparison_mart(spark, folder))
+    return reports.sector_comparison(mart_rows(spark, folder))
 
 
 def sector_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sector_concentration(comparison_mart(spark, folder))
+    return reports.sector_concentration(mart_rows(spark, folder))
 
 
 def focus_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.focus_ratio(comparison_mart(spark, folder))
+    return reports.focus_ratio(mart_rows(spark, folder))
 
 
 def onset_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.onset_lag(comparison_mart(spark, folder))
+    return reports.onset_lag(mart_rows(spark, folder))
 
 
 def quarter_over_quarter_change(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.quarter_over_quarter_change(comparison_mart(spark, folder))
+    return reports.quarter_over_quarter_change(mart_rows(spark, folder))
 
 
 def cumulative_layoffs_by_scope(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cumulative_layoffs_by_scope(comparison_mart(spark, folder))
+    return reports.cumulative_layoffs_by_scope(mart_rows(spark, folder))
 
 
 def top_industries_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_industries_per_quarter(comparison_mart(spark, folder))
+    return reports.top_industries_per_quarter(mart_rows(spark, folder))
 
 
 def focus_country_mart(spark: SparkSession, folder: str, focus: str = mart_plan.FOCUS_COUNTRY) -> DataFrame:
-    return mart_plan.comparison_mart(silver_standardized(spark, folder), focus)
+    return mart_plan.comparison_mart(silver_rows(spark, folder), focus)
 
 
 def approx_companies_per_group(spark: SparkSession, folder: str) -> DataFrame:
-    return mart_plan.approx_comparison_mart(silver_standardized(spark, folder))
+    return mart_plan.approx_comparison_mart(silver_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- silver reports
 
 
 def top_events(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star(spark, folder)
-    return reports.top_events(s.fact_rows, s.company, s.industry, s.date)
+    return reports.top_events(silver_rows(spark, folder))
 
 
 def top_companies_by_total(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_companies_by_total(silver_standardized(spark, folder))
+    return reports.top_companies_by_total(silver_rows(spark, folder))
 
 
 def yearly_scope_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.yearly_scope_totals(silver_standardized(spark, folder))
+    return reports.yearly_scope_totals(silver_rows(spark, folder))
 
 
 def country_quarter_layoffs(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_quarter_layoffs(silver_standardized(spark, folder))
+    return reports.country_quarter_layoffs(silver_rows(spark, folder))
 
 
 def company_layoff_history(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.company_layoff_history(silver_standardized(spark, folder))
+    return reports.company_layoff_history(silver_rows(spark, folder))
 
 
 def repeat_layoff_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.repeat_layoff_companies(silver_standardized(spark, folder))
+    return reports.repeat_layoff_companies(silver_rows(spark, folder))
 
 
 def industry_stage_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.industry_stage_matrix(silver_standardized(spark, folder))
+    return reports.industry_stage_matrix(silver_rows(spark, folder))
 
 
 def city_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.city_hotspots(silver_standardized(spark, folder))
+    return reports.city_hotspots(silver_rows(spark, folder))
 
 
 def country_rank_per_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_rank_per_year(silver_standardized(spark, folder))
+    return reports.country_rank_per_year(silver_rows(spark, folder))
 
 
 def largest_event_per_company(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.largest_event_per_company(silver_standardized(spark, folder))
+    return reports.largest_event_per_company(silver_rows(spark, folder))
 
 
 def funding_by_stage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.funding_by_stage(silver_standardized(spark, folder))
+    return reports.funding_by_stage(silver_rows(spark, folder))
 
 
 def layoff_size_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.layoff_size_buckets(silver_standardized(spark, folder))
+    return reports.layoff_size_buckets(silver_rows(spark, folder))
 
 
 def split_company_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.split_company_keys(dim_company(spark, folder))
+    return reports.split_company_keys(star.dim_company(silver_rows(spark, folder)))
 
 
 def monthly_layoff_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_layoff_trend(silver_standardized(spark, folder))
+    return reports.monthly_layoff_trend(silver_rows(spark, folder))
 
 
 def approx_layoff_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_layoff_quantiles(silver_standardized(spark, folder))
+    return reports.approx_layoff_quantiles(silver_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- checks and audits
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star(spark, folder)
-    return audits.quality_suite(s.fact, s.company, s.industry, s.location, s.date, mart_plan.comparison_mart(s.silver))
+    """Publish the warehouse's tables, then run every check on what is stored."""
+    wh = warehouse(spark)
+    refresh_plan.refresh_warehouse(events(spark, folder), lookup(spark, folder), wh, phases=("ingest", "transform"))
+    return refresh_plan.check_tables(wh)
 
 
 def row_count_census(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return audits.row_count_census(
         {
-            "bronze_layoffs": ingest_bronze(spark, folder),
+            "bronze_layoffs": bronze_rows(spark, folder),
             "dim_company": s.company,
             "dim_industry": s.industry,
             "dim_location": s.location,
@@ -283,7 +315,7 @@ def row_count_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_parity(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.row_parity(ingest_bronze(spark, folder), Star(spark, folder).fact_rows)
+    return audits.row_parity(bronze_rows(spark, folder), Star(spark, folder).fact_rows)
 
 
 def unresolved_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,11 +328,11 @@ def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coordinate_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.coordinate_violations(dim_location(spark, folder))
+    return audits.coordinate_violations(star.dim_location(silver_rows(spark, folder)))
 
 
 def location_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
-    s = silver_standardized(spark, folder)
+    s = silver_rows(spark, folder)
     return audits.location_fanout_report(s, star.dim_location(s))
 
 
@@ -317,11 +349,11 @@ def coordinate_fill_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_recode_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.industry_recode_audit(silver_standardized(spark, folder))
+    return audits.industry_recode_audit(silver_rows(spark, folder))
 
 
 def stage_recode_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.stage_recode_audit(silver_standardized(spark, folder))
+    return audits.stage_recode_audit(silver_rows(spark, folder))
 
 
 def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,7 +411,7 @@ def feed_upsert_events(spark: SparkSession, folder: str) -> DataFrame:
 def feed_append_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze plus every parsed feed row enriched the same way, without deduplication."""
     parsed = feed_csv_parse(spark, folder).drop("file_name", "line_no")
-    return ingest_bronze(spark, folder).unionByName(bronze_plan.ingest_bronze(parsed, lookup(spark, folder)))
+    return bronze_rows(spark, folder).unionByName(bronze_plan.ingest_bronze(parsed, lookup(spark, folder)))
 
 
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,7 +435,7 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stable_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Company keys after the delivered files: old members keep keys, new ones follow the largest."""
-    first = dim_company(spark, folder)
+    first = star.dim_company(silver_rows(spark, folder))
     after = silver_plan.silver(bronze_plan.ingest_bronze(feed_upsert_events(spark, folder), lookup(spark, folder)))
     candidates = after.where(F.col("company_name").isNotNull()).select("company_name", "stage_group")
     return extend_keys(first, candidates, "company_id", ["company_name", "stage_group"])
@@ -438,7 +470,7 @@ def rerun_after_failed_load(spark: SparkSession, folder: str) -> DataFrame:
 def mart_csv_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publish the mart, export it from the first layer holding it, and read the CSV back."""
     wh = warehouse(spark)
-    wh.publish(comparison_mart(spark, folder), *refresh_plan.MART)
+    wh.publish(mart_rows(spark, folder), *refresh_plan.MART)
     return export_mart(spark, path or scratch_path(spark, "mart-csv"))
 
 
@@ -457,4 +489,4 @@ def constrained_star(spark: SparkSession, folder: str) -> DataFrame:
 
     An insert into the constrained tables is refused when any count is above 0.
     """
-    return constrained.violations(constrained.build(ingest_bronze(spark, folder)))
+    return constrained.violations(constrained.build(bronze_rows(spark, folder)))

@@ -18,11 +18,11 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    ``max_rows`` defaults to ``BROADCAST_ROW_LIMIT``. The check reads at most
-    ``max_rows + 1`` rows, so it stays cheap even when the side turns out to be large.
+    ``max_rows`` defaults to ``BROADCAST_ROW_LIMIT``. Each partition is counted
+    where it lies; for stored tables that reads only file footers.
     """
     max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -31,16 +31,18 @@ def bounded_broadcast_all(dfs: Sequence[DataFrame], max_rows: int | None = None)
     """``bounded_broadcast`` for several sides, with all size checks run as one job."""
     max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
     counts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
         for i, df in enumerate(dfs)
     ]
     sizes = dict(reduce(DataFrame.unionByName, counts).collect()) if counts else {}
     return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
 
 
-# Keys holding more than 1 / HOT_KEY_SHARE of the rows count as hot; there can
-# be at most HOT_KEY_SHARE of them, so their dimension rows are safe to broadcast.
-HOT_KEY_SHARE = 1000
+# A key with more rows than this is spread over several tasks. There can be at
+# most one such key per so many rows, so the list of them stays small.
+HOT_KEY_ROWS = 1_000_000
+# Tasks that share the rows of one hot key.
+HOT_KEY_TASKS = 64
 
 
 def skew_aware_left_join(
@@ -49,55 +51,40 @@ def skew_aware_left_join(
     left_keys: Sequence[str],
     right_keys: Sequence[str],
     max_broadcast_rows: int | None = None,
-    hot_key_share: int | None = None,
+    hot_key_rows: int | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """Left join on equality of all key pairs, safe when one key holds a large share of rows.
 
     Column names of the two sides must not overlap. Keys compare with plain
-    equality, or with null-safe equality (null matches null) when
-    ``null_safe``. A right side under the broadcast bound is simply
-    broadcast. Otherwise the left rows are split:
-
-    * rows with a null key part bypass the shuffle: with plain equality they
-      cannot match; with ``null_safe`` they join the right rows that have a
-      null key part, broadcast behind a size check;
-    * rows whose key holds more than ``1 / hot_key_share`` of the left rows
-      (at most ``hot_key_share`` such keys, found by one partial aggregate)
-      join a broadcast of just those keys' right rows, map-side;
-    * all other rows take an ordinary shuffle join, now free of hot keys.
-
-    ``max_broadcast_rows`` and ``hot_key_share`` default to ``BROADCAST_ROW_LIMIT``
-    and ``HOT_KEY_SHARE``.
+    equality, or with null-safe equality (null matches null) when ``null_safe``.
+    A right side under the broadcast bound is broadcast. Otherwise the sides are
+    shuffled, and the rows of each key with more than ``hot_key_rows`` left rows
+    are dealt over several tasks, each of which gets a copy of the key's right
+    rows. The left side is read twice, once to count its keys. A stream cannot
+    be counted in advance; it is joined with a plain shuffle.
+
+    ``max_broadcast_rows`` and ``hot_key_rows`` default to ``BROADCAST_ROW_LIMIT``
+    and ``HOT_KEY_ROWS``.
     """
     max_broadcast_rows = BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
-    hot_key_share = HOT_KEY_SHARE if hot_key_share is None else hot_key_share
+    hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
 
-    def equal(a: str, b: str) -> Column:
-        return F.col(a).eqNullSafe(F.col(b)) if null_safe else F.col(a) == F.col(b)
+    def equal(a: Sequence[str], b: Sequence[str], nulls_match: bool) -> Column:
+        pairs = [F.col(x).eqNullSafe(F.col(y)) if nulls_match else F.col(x) == F.col(y) for x, y in zip(a, b)]
+        return reduce(lambda x, y: x & y, pairs)
 
-    cond = reduce(lambda a, b: a & b, [equal(lk, rk) for lk, rk in zip(left_keys, right_keys)])
-    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    cond = equal(left_keys, right_keys, null_safe)
+    if right.count() <= max_broadcast_rows:
         return left.join(F.broadcast(right), cond, "left")
-    columns = left.columns + right.columns
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in left_keys])
-    if null_safe:
-        right_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in right_keys])
-        unkeyed = left.where(~present).join(
-            bounded_broadcast(right.where(~right_present), max_broadcast_rows), cond, "left"
-        )
-        right = right.where(right_present)
-    else:
-        unkeyed = left.where(~present).select(
-            *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-        )
-    keyed = left.where(present)
-    counts = keyed.groupBy(*left_keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    hot = F.broadcast(counts.where(F.col("_rows") * hot_key_share > total).select(*left_keys))
-    hot_right = right.join(
-        hot.select(*[F.col(lk).alias(rk) for lk, rk in zip(left_keys, right_keys)]), list(right_keys), "left_semi"
-    )
-    hot_part = keyed.join(hot, list(left_keys), "left_semi").join(bounded_broadcast(hot_right, max_broadcast_rows), cond, "left")
-    cold_part = keyed.join(hot, list(left_keys), "left_anti").join(right, cond, "left")
-    return hot_part.select(*columns).unionByName(cold_part.select(*columns)).unionByName(unkeyed.select(*columns))
+    if left.isStreaming:
+        return left.join(right, cond, "left")
+    names = [f"_hot_{i}" for i in range(len(left_keys))]
+    counts = left.groupBy(*[F.col(k).alias(n) for k, n in zip(left_keys, names)]).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(counts.where(F.col("_rows") > hot_key_rows).select(*names, F.lit(True).alias("_hot")))
+    # The task depends on the row's content alone, so a repeated task deals the rows the same way.
+    dealt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*left.columns), F.lit(HOT_KEY_TASKS))).otherwise(0).cast("int")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(HOT_KEY_TASKS - 1))).otherwise(F.array(F.lit(0)))
+    spread = left.join(hot, equal(left_keys, names, True), "left").select(*left.columns, dealt.alias("_task"))
+    copied = right.join(hot, equal(right_keys, names, True), "left").select(*right.columns, F.explode(copies).alias("_copy"))
+    return spread.join(copied, cond & (F.col("_task") == F.col("_copy")), "left").select(*left.columns, *right.columns)

@@ -21,10 +21,13 @@ from starmart.session import checkpoint_dir
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 1 << 33
 
-# Largest member set numbered by one window in one task. Checked with a
-# bounded count before use; larger sets take the distributed path.
+# Largest member set numbered by one window in one task. Counted
+# before use; larger sets take the distributed path.
 SINGLE_TASK_ROWS = 1_000_000
 
+# Rows per range of the distributed path: few enough to sort in one task's memory.
+RANGE_ROWS = 5_000_000
+
 
 def _ascending(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -47,7 +50,7 @@ def dense_key(
     copies, but the order is only fixed within one run; give a unique
     ``order_by`` (such as a source position) for keys that repeat across runs.
 
-    An ordered member set proven (by a bounded count) to hold at most
+    An ordered member set counted to hold at most
     ``single_task_rows`` rows is numbered by one window in a single task; this
     saves the range sampling, checkpoint and count passes for the small
     dimensions. ``max_rows``, a known upper bound on the row count (such as
@@ -56,17 +59,16 @@ def dense_key(
     """
     spark = df.sparkSession
     columns = df.columns
+    rows = max_rows
     if order_by:
         order = _ascending(order_by) + _ascending([c for c in columns if c not in order_by])
-        small = num_partitions is None and (
-            (max_rows is not None and max_rows <= single_task_rows)
-            or df.limit(single_task_rows + 1).count() <= single_task_rows
-        )
-        if small:
+        if num_partitions is None and (rows is None or rows > single_task_rows):
+            rows = df.count()
+        if num_partitions is None and rows <= single_task_rows:
             number = F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(start - 1)
             return df.select(number.alias(name), *columns)
     checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(rows or 0) // RANGE_ROWS))
     staged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) if order_by else df
     staged = staged.checkpoint(eager=True)
 
@@ -77,10 +79,12 @@ def dense_key(
         offsets.append(running)
         running += counts.get(p, 0)
 
+    # A table of offsets, one small row per partition, keeps the plan the same size for any number of them.
+    table = F.broadcast(spark.createDataFrame(list(enumerate(offsets)), "_part int, _offset long"))
     pid = F.spark_partition_id()
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
     position = F.monotonically_increasing_id() - pid.cast("long") * F.lit(_PARTITION_SHIFT)
-    return staged.select((offset + position).alias(name), *columns)
+    placed = staged.select("*", pid.alias("_part"), position.alias("_position"))
+    return placed.join(table, "_part").select((F.col("_offset") + F.col("_position")).alias(name), *columns)
 
 
 def extend_keys(

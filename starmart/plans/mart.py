@@ -50,13 +50,14 @@ def approx_comparison_mart(silver: DataFrame, focus: str = FOCUS_COUNTRY, lg_k:
 
     Each group keeps a HyperLogLog sketch instead of its set of names, so the
     partial aggregates stay a few kilobytes per group however many companies
-    a group holds; headcount stays exact.
+    a group holds; headcount stays exact. Sketches skip empty text, so every
+    name gets the same first character.
     """
     return (
         mart_input(silver, focus)
         .groupBy(*MART_KEY)
         .agg(
-            F.hll_sketch_agg("company_name", lg_k).alias("_sketch"),
+            F.hll_sketch_agg(F.concat(F.lit("="), "company_name"), lg_k).alias("_sketch"),
             F.sum("laid_off").cast("decimal(28,4)").alias("total_layoffs"),
         )
         .select(

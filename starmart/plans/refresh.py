@@ -111,26 +111,27 @@ def _run_step(wh: Warehouse, step: str, events: DataFrame, lookup: DataFrame, re
     elif step == "comparison_mart":
         wh.publish(mart.comparison_mart(wh.table(*SILVER)), *MART, count=False)
     elif step == "quality_suite":
-        report = audits.quality_suite(
-            wh.table(*FACT),
-            wh.table(*DIM_COMPANY),
-            wh.table(*DIM_INDUSTRY),
-            wh.table(*DIM_LOCATION),
-            wh.table(*DIM_DATE),
-            wh.table(*MART),
-        )
         # 24 rows, one per check.
-        result.failed_checks = [(r["check_name"], r["failures"]) for r in report.collect() if r["failures"]]
+        result.failed_checks = [(r["check_name"], r["failures"]) for r in check_tables(wh).collect() if r["failures"]]
         if result.failed_checks:
             raise ChecksFailed(f"{len(result.failed_checks)} checks failed")
     else:
         raise ValueError(f"unknown step {step}")
 
 
+def check_tables(wh: Warehouse) -> DataFrame:
+    """Every quality check over the published tables, with its number of failures."""
+    return audits.quality_suite(*[wh.table(*t) for t in (FACT, DIM_COMPANY, DIM_INDUSTRY, DIM_LOCATION, DIM_DATE, MART)])
+
+
 def refresh_warehouse(
-    events: DataFrame, lookup: DataFrame, warehouse: Warehouse, stop_after: str | None = None
+    events: DataFrame,
+    lookup: DataFrame,
+    warehouse: Warehouse,
+    stop_after: str | None = None,
+    phases: tuple[str, ...] = PHASES,
 ) -> RefreshResult:
-    """Run the three phases in order and stop at the first failed phase.
+    """Run the phases in order and stop at the first failed phase.
 
     Ingest and transform fail on read or write errors (recorded in
     ``errors``); test fails when any check reports failures. Tables are
@@ -139,7 +140,7 @@ def refresh_warehouse(
     ``RunStopped``, leaving a partial state exactly like an interrupted run.
     """
     result = RefreshResult()
-    for phase in PHASES:
+    for phase in phases:
         ok = True
         for step in [s for p, s in STEPS if p == phase]:
             started = time.perf_counter()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import FOCUS_COUNTRY, REST_SCOPE, region_scope, size_bucket
-from starmart.operators.joins import bounded_broadcast
+from starmart.plans.star import decimal_coordinate, location_members
 
 def _laid_off() -> Column:
     """Headcount with a missing value counted as zero."""
@@ -138,27 +138,31 @@ def top_industries_per_quarter(mart: DataFrame, top: int = 3) -> DataFrame:
 # ---------------------------------------------------------------- silver reports
 
 
-def top_events(
-    fact: DataFrame, company: DataFrame, industry: DataFrame, date: DataFrame, k: int = 10
-) -> DataFrame:
+def top_events(silver: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest single events with company, industry and year; ties broken by name.
 
-    Facts lacking any of the three keys, or whose key has no dimension row,
-    are dropped by the inner joins. The ranking is a per-partition top-k
-    merged on the driver (``TakeOrderedAndProject``), not a full sort.
+    Events lacking a company, industry or date are left out. An event whose
+    place is listed several times counts once for each, as in the fact table;
+    only the ``k`` leading events are looked up for that, so the star is not needed.
     """
-    c = bounded_broadcast(company.select("company_id", "company_name"))
-    i = bounded_broadcast(industry.select("industry_id", "industry_name"))
-    d = bounded_broadcast(date.select("date_id", "year"))
-    candidates = (
-        fact.where(F.col("company_id").isNotNull() & F.col("industry_id").isNotNull() & F.col("date_id").isNotNull())
-        .join(c, "company_id")
-        .join(i, "industry_id")
-        .join(d, "date_id")
-        .select("company_name", "total_laid_off", "industry_name", "year")
-    )
+    place = [F.col("location_hq").alias("city"), "country", decimal_coordinate("latitude").alias("latitude"),
+             decimal_coordinate("longitude").alias("longitude")]
     order = [F.col("total_laid_off").desc(), "company_name", "industry_name", "year"]
-    return _positions(candidates, order, k)
+    leading = silver.where("company_name is not null and industry_clean is not null and date_layoffs is not null").select(
+        "company_name",
+        F.coalesce("laid_off_count", F.lit(0).cast("decimal(18,4)")).alias("total_laid_off"),
+        F.col("industry_clean").alias("industry_name"),
+        F.year("date_layoffs").alias("year"),
+        F.struct(*place).alias("place"),
+    ).orderBy(*order).limit(k)
+    places = location_members(silver).select(F.struct("city", "country", "latitude", "longitude").alias("place"), "continent")
+    wanted = F.broadcast(leading.select("place").distinct())
+    listed = places.join(wanted, "place", "left_semi").distinct().groupBy("place").count()
+    # A place with a missing part matches nothing in the fact table and so counts once.
+    whole = F.col("place.country").isNotNull() & F.col("place.latitude").isNotNull() & F.col("place.longitude").isNotNull()
+    times = F.when(whole, F.coalesce("count", F.lit(1))).otherwise(1).cast("int")
+    repeated = leading.join(F.broadcast(listed), "place", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times)))
+    return _positions(repeated.select("company_name", "total_laid_off", "industry_name", "year"), order, k)
 
 
 def _positions(df: DataFrame, order: list, k: int) -> DataFrame:

@@ -22,6 +22,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Quoted fields may hold line breaks. Unquoted empty fields are null and quoted
+# ones are empty text: the reader returns this mark, which no text holds, for null.
+READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\x01"}
+
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a headed CSV folder at ``path``, replacing earlier output.
@@ -35,7 +39,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``export_csv`` with the given column types."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).option("mode", "FAILFAST").csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).option("mode", "FAILFAST").csv(path)
 
 
 # Field texts a headed input CSV uses for missing values.
@@ -64,7 +68,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     columns are converted leniently to its types; columns it does not name stay
     text, and schema columns absent from the file are null.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
     present = raw.select(*[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in raw.columns])
     if schema is None:
         return present

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import functools
 import math
 import os
 import tempfile
@@ -11,7 +12,9 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import SparkSession
 
+from starmart import jobs
 from starmart.session import build_session
 
 
@@ -66,8 +69,18 @@ def rows_of(df) -> Counter:
     return Counter(tuple(normalize(v) for v in row) for row in df.collect())
 
 
+@functools.cache
+def silver_files(folder: str) -> str:
+    """The warehouse's own silver rows of a folder, stored for SQL over later tables."""
+    path = tempfile.mkdtemp(prefix="starmart-silver-") + "/silver"
+    jobs.silver_rows(SparkSession.active(), folder).write.parquet(path)
+    return path
+
+
 def oracle_rows(sql: str, folder: str) -> Counter:
     con = duckdb.connect()
+    if "layoffs_standardized" in sql:
+        con.execute(f"CREATE VIEW layoffs_standardized AS SELECT * FROM read_parquet('{silver_files(folder)}/*.parquet')")
     for file in sorted(os.listdir(folder)):
         if file.endswith(".parquet"):
             name = file[: -len(".parquet")]

@@ -25,7 +25,7 @@ def test_skew_aware_join_equals_plain_join(spark, capsys):
     ).unionByName(spark.createDataFrame([("hot", "0", -1), ("hot", "1", -2)], "r_name string, r_grp string, r_value long"))
     cond = (F.col("name") == F.col("r_name")) & (F.col("grp") == F.col("r_grp"))
     plain = left.join(right, cond, "left")
-    split = skew_aware_left_join(left, right, ["name", "grp"], ["r_name", "r_grp"], max_broadcast_rows=10, hot_key_share=10)
+    split = skew_aware_left_join(left, right, ["name", "grp"], ["r_name", "r_grp"], max_broadcast_rows=10, hot_key_rows=300)
     assert rows_of(split) == rows_of(plain)
     small = skew_aware_left_join(left, right, ["name", "grp"], ["r_name", "r_grp"])
     assert rows_of(small) == rows_of(plain)
@@ -43,7 +43,7 @@ def test_fact_is_the_same_when_dimensions_exceed_the_broadcast_bound(spark, sf_s
     built = jobs.Star(spark, sf_small)
     want = rows_of(star.fact_rows(built.silver, built.company, built.industry, built.location, built.date))
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 5)
-    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 50)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     got = rows_of(star.fact_rows(built.silver, built.company, built.industry, built.location, built.date))
     assert got == want
 
@@ -59,7 +59,7 @@ def test_null_safe_skew_aware_join_matches_nulls(spark):
         [("hot", 1.0), (None, 2.0)] + [(f"c{i}", float(i)) for i in range(15)], "r_city string, lat double"
     )
     plain = left.join(right, F.col("city").eqNullSafe(F.col("r_city")), "left")
-    split = skew_aware_left_join(left, right, ["city"], ["r_city"], max_broadcast_rows=3, hot_key_share=5, null_safe=True)
+    split = skew_aware_left_join(left, right, ["city"], ["r_city"], max_broadcast_rows=3, hot_key_rows=100, null_safe=True)
     assert rows_of(split) == rows_of(plain)
 
 
@@ -69,5 +69,5 @@ def test_bronze_is_the_same_when_the_lookup_exceeds_the_broadcast_bound(spark, s
 
     want = rows_of(jobs.ingest_bronze(spark, sf_small))
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 50)
-    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 20)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     assert rows_of(jobs.ingest_bronze(spark, sf_small)) == want

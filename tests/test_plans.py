@@ -43,7 +43,7 @@ def test_no_python_and_no_single_partition(spark, sf_small, built, capsys):
 
 
 def test_ingest_does_not_shuffle_events(spark, sf_small, capsys):
-    plan = _plan(jobs.ingest_bronze(spark, sf_small), capsys)
+    plan = _plan(jobs.bronze_rows(spark, sf_small), capsys)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
