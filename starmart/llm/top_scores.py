@@ -82,43 +82,42 @@ class PivotIndex:
         return np.sqrt(np.maximum((queries.astype(float) ** 2).sum(axis=1) + self.length - 2 * scores, 0))
 
 
-def _blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
-    """Rows (``cell``, ``id``, ``vector``) gathered in blocks of about ``size`` per cell."""
-    counts = rows.groupBy("cell").agg(F.count("*").alias("n"))  # one row per cell
-    slices = F.ceil(F.col("n") / size).cast("int")
-    cut = rows.join(F.broadcast(counts), "cell").withColumn("slice", F.pmod(F.xxhash64("id"), slices))
-    return cut.groupBy("cell", "slice").agg(F.collect_list(F.struct("id", "vector")).alias(name)).drop("slice")
-
-
-def _best(queries: list[dict], vectors: list[dict], k: int) -> list[dict]:
-    """The ``k`` best vectors of a block for each query of a block, ties to the smaller id."""
-    width = max(len(x["vector"]) for x in (*queries, *vectors))
-    vectors = sorted(vectors, key=lambda x: x["id"])
-    a, b = padded([x["vector"] for x in queries], width), padded([x["vector"] for x in vectors], width)
-    exact = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * width < EXACT
-    scores = (a.astype(float) @ b.T.astype(float)).astype(np.int64) if exact else a @ b.T
-    ids = np.array([x["id"] for x in vectors])
-    out = []
-    for row, query in zip(scores, queries, strict=True):
-        if len(row) > k + 1:  # one more, for the query itself
-            floor = np.partition(row, len(row) - k - 1)[len(row) - k - 1]
-            sure, level = np.flatnonzero(row > floor), np.flatnonzero(row == floor)[: k + 1]
-            at = np.concatenate([sure, level])
-        else:
-            at = np.arange(len(row))
-        at = at[ids[at] != query["id"]]
-        at = at[np.lexsort((ids[at], -row[at]))][:k]
-        out += [{"query_id": query["id"], "vec_id": int(ids[i]), "score": int(row[i])} for i in at]
-    return out
-
-
-def _visit(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """Best vectors of the cells that each query (``cell``, ``id``, ``vector``) visits."""
-    found = pa.list_(pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]))
-    pairs = _blocks(queries, "queries", BLOCK_QUERIES).join(index, "cell")
-    best = batch_column(lambda rows: [_best(r["queries"], r["vectors"], k) for r in rows],
-                        "array<struct<query_id:long,vec_id:long,score:long>>", found, F.struct("queries", "vectors"))
-    return pairs.select(F.inline(best))
+class Packing:
+    """Whole vectors of one width as bytes, in the smallest integer type that holds all components."""
+
+    def __init__(self, width: int, largest: int):
+        self.width, self.kind = width, np.min_scalar_type(-largest - 1)
+        self.exact = float(largest) ** 2 * width < EXACT  # whether double precision holds every score
+
+    def pack(self, vectors: np.ndarray) -> list[bytes]:
+        return [row.tobytes() for row in vectors.astype(self.kind)]
+
+    def unpack(self, packed: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(packed), self.kind).reshape(len(packed), self.width).astype(np.int64)
+
+    def best(self, queries: list[dict], vectors: list[dict], k: int) -> list[dict]:
+        """The ``k`` best vectors of a block for each query of a block, ties to the smaller id."""
+        vectors = sorted(vectors, key=lambda x: x["id"])
+        a, b = self.unpack([x["vector"] for x in queries]), self.unpack([x["vector"] for x in vectors])
+        scores = (a.astype(float) @ b.T.astype(float)).astype(np.int64) if self.exact else a @ b.T
+        ids = np.array([x["id"] for x in vectors])
+        out = []
+        for row, query in zip(scores, queries, strict=True):
+            if len(row) > k + 1:  # one more, for the query itself
+                floor = np.partition(row, len(row) - k - 1)[len(row) - k - 1]
+                sure, level = np.flatnonzero(row > floor), np.flatnonzero(row == floor)[: k + 1]
+                at = np.concatenate([sure, level])
+            else:
+                at = np.arange(len(row))
+            at = at[ids[at] != query["id"]]
+            at = at[np.lexsort((ids[at], -row[at]))][:k]
+            out += [{"query_id": query["id"], "vec_id": int(ids[i]), "score": int(row[i])} for i in at]
+        return out
+
+
+def _slices(cell: Column, slices: dict[int, int]) -> Column:
+    """Into how many blocks a cell's vectors are cut."""
+    return F.element_at(F.create_map(*[F.lit(x) for pair in slices.items() for x in pair]), cell)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -141,24 +140,45 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: float =
     given = materialize(vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine).select(
         F.col("vec_id").alias("id"), whole.alias("vector"), is_query.alias("asks")).dropDuplicates(["id"]), "scores")
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    length, width = given.agg(F.max(squares), F.max(F.size("vector"))).first()
+    length, width, largest, asked = given.agg(
+        F.max(squares), F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", F.abs))), F.count_if("asks")).first()
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     if length is None:
         return empty
     sample = [r["vector"] for r in given.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").collect()]
+    packing = Packing(width, largest or 0)
     shared = spark.sparkContext.broadcast(PivotIndex(padded(sample, width), length))
 
-    placed = materialize(given.select("id", "vector", "asks", batch_column(
-        lambda rows: shared.value.place(padded(rows, width)), "struct<cell:int,radius:double>",
-        pa.struct([("cell", pa.int32()), ("radius", pa.float64())]), F.col("vector")).alias("at")).select("id", "vector", "asks", "at.*"), "scores-placed")
+    def place(rows: list) -> list:
+        vectors = padded(rows, width)
+        return [at | {"packed": p} for at, p in zip(shared.value.place(vectors), packing.pack(vectors), strict=True)]
+
+    placed = materialize(given.select("id", "asks", batch_column(
+        place, "struct<cell:int,radius:double,packed:binary>",
+        pa.struct([("cell", pa.int32()), ("radius", pa.float64()), ("packed", pa.binary())]), F.col("vector")).alias("at")).select(
+        "id", "asks", "at.cell", "at.radius", F.col("at.packed").alias("vector")), "scores-placed")
     extent = placed.groupBy("cell").agg(F.min("radius"), F.max("radius"), F.count("*")).orderBy("cell").collect()  # PIVOTS * RINGS rows at most
     cells, low, high, sizes = (np.array(x) for x in zip(*extent, strict=True))
-    index = materialize(_blocks(placed.select("cell", "id", "vector"), "vectors", BLOCK_VECTORS), "scores-index")
+    slices = _slices(F.col("cell"), {int(c): -(-int(n) // BLOCK_VECTORS) for c, n in zip(cells, sizes, strict=True)})
+    index = materialize(placed.withColumn("slice", F.pmod(F.xxhash64("id"), slices)).groupBy("cell", "slice").agg(
+        F.collect_list(F.struct("id", "vector")).alias("vectors")), "scores-index")
     queries = placed.where("asks").select("id", "vector")
 
+    def visit(queries: DataFrame) -> DataFrame:
+        """Best vectors of the cells that each query (``cell``, ``id``, ``vector``) visits."""
+        part = F.pmod(F.xxhash64("id"), F.lit(-(-asked // BLOCK_QUERIES)))
+        blocks = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).withColumn("part", part).groupBy(
+            "cell", "slice", "part").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+        # Both sides grow with the data, so neither may be broadcast.
+        pairs = blocks.hint("merge").join(index, ["cell", "slice"])
+        found = pa.list_(pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]))
+        best = batch_column(lambda rows: [packing.best(r["queries"], r["vectors"], k) for r in rows],
+                            "array<struct<query_id:long,vec_id:long,score:long>>", found, F.struct("queries", "vectors"))
+        return pairs.select(F.inline(best))
+
     def first_cells(rows: list) -> list:
         """The nearest cells that together hold more than k vectors."""
-        reach = shared.value.reach(padded(rows, width), cells, low, high)
+        reach = shared.value.reach(packing.unpack(rows), cells, low, high)
         order = np.argsort(reach, axis=1, kind="stable")
         enough = (np.cumsum(sizes[order], axis=1) > k).argmax(axis=1)
         full = sizes.sum() > k
@@ -166,16 +186,16 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: float =
 
     def other_cells(rows: list) -> list:
         """Cells not yet visited that may hold a vector at least as good as the k-th found."""
-        vectors = padded([r["vector"] for r in rows], width)
+        vectors = packing.unpack([r["vector"] for r in rows])
         reach = shared.value.reach(vectors, cells, low, high)
         bound = shared.value.bound(vectors, np.array([r["least"] for r in rows], float))
         return [sorted(set(cells[near <= b].tolist()) - set(r["seen"])) for near, b, r in zip(reach, bound, rows, strict=True)]
 
     array = ("array<int>", pa.list_(pa.int32()))
     started = materialize(queries.withColumn("seen", batch_column(first_cells, *array, F.col("vector"))), "scores-queries")
-    near = materialize(_ranked(_visit(started.select("id", "vector", F.explode("seen").alias("cell")), index, k), k).drop("rank"), "scores-near")
+    near = materialize(_ranked(visit(started.select("id", "vector", F.explode("seen").alias("cell"))), k).drop("rank"), "scores-near")
     least = near.groupBy("query_id").agg(F.min("score").alias("least"))
     going = started.join(least, started["id"] == least["query_id"]).select(
         "id", "vector", F.explode(batch_column(other_cells, *array, F.struct("vector", "least", "seen"))).alias("cell"))
-    found = near.union(_visit(going, index, k))
+    found = near.union(visit(going))
     return _ranked(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
