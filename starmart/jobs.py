@@ -15,9 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import extend_keys
 from starmart.operators.versions import latest_versions
-from starmart.plans import audits, constrained, reports
+from starmart.plans import audits, constrained, incremental, reports
 from starmart.plans import bronze as bronze_plan
 from starmart.plans import feed as feed_plan
 from starmart.plans import mart as mart_plan
@@ -383,12 +382,24 @@ def lookup_coordinate_parse(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- delivered files
 
 
-def feed_csv_parse(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plan.parse_feed(spread(feed_lines(spark, folder)))
 
 
+def merged_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every event over the snapshot and the delivered files."""
+    return feed_plan.upsert_events(events(spark, folder), parsed_feed(spark, folder))
+
+
+def feed_csv_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the well-formed delivered lines; malformed lines go to the quarantine table."""
+    feed_quarantine(spark, folder)
+    return parsed_feed(spark, folder)
+
+
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_plan.quarantine(feed_lines(spark, folder))
+    """Store the malformed delivered lines in the quarantine table and return what is stored."""
+    return _published(feed_plan.quarantine(feed_lines(spark, folder)), incremental.QUARANTINE_TABLE)
 
 
 def feed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,40 +416,41 @@ def latest_event_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_upsert_events(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_plan.upsert_events(events(spark, folder), feed_csv_parse(spark, folder))
+    """Load the snapshot into the stored event table, apply every delivered file to it and return it."""
+    wh, snapshot = warehouse(spark), events(spark, folder)
+    incremental.load_events(wh, snapshot)
+    applied = incremental.apply_feed_files(wh, snapshot, spread(feed_lines(spark, folder)))
+    log.info("%d files applied, %d lines quarantined", applied.files_applied, applied.lines_quarantined)
+    return wh.table(*incremental.EVENTS_TABLE)
 
 
 def feed_append_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze plus every parsed feed row enriched the same way, without deduplication."""
-    parsed = feed_csv_parse(spark, folder).drop("file_name", "line_no")
-    return bronze_rows(spark, folder).unionByName(bronze_plan.ingest_bronze(parsed, lookup(spark, folder)))
+    """Load the snapshot into bronze, append every parsed feed row enriched the same way, and return the table."""
+    ingest_bronze(spark, folder)
+    wh = warehouse(spark)
+    incremental.append_feed_to_bronze(wh, spread(feed_lines(spark, folder)), lookup(spark, folder), table=refresh_plan.BRONZE)
+    return wh.table(*refresh_plan.BRONZE)
 
 
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart after an upsert, rebuilding only the quarters the delivered rows can change.
+    """Store the snapshot's mart by quarter, merge the delivered files, and rewrite only the quarters they touch.
 
-    The mart before is the one over the deduplicated snapshot; quarters of
-    the touched events (old and new rows) are rebuilt from the merged events
-    and every other slice is passed through. The event tables before and after
-    the merge are each read twice, so they are checkpointed (in the stored
-    warehouse they are tables).
+    The event tables before and after the merge are each read several times,
+    so they are written once.
     """
-    lk = lookup(spark, folder)
-    parsed = materialize(feed_csv_parse(spark, folder), "feed-rows")
-    before_events = materialize(latest_versions(events(spark, folder), "event_no", [F.col("Date_added")]), "events-before")
-    after_events = materialize(feed_plan.upsert_events(events(spark, folder), parsed), "events-after")
-    mart_before = mart_plan.comparison_mart(silver_plan.silver(bronze_plan.ingest_bronze(before_events, lk)))
-    silver_after = silver_plan.silver(bronze_plan.ingest_bronze(after_events, lk))
-    quarters = feed_plan.touched_quarters(before_events, after_events, parsed)
-    return feed_plan.refresh_mart_slices(mart_before, silver_after, quarters, mart_plan.comparison_mart)
+    wh, lk = warehouse(spark), lookup(spark, folder)
+    parsed = materialize(parsed_feed(spark, folder), "feed-rows")
+    before = materialize(latest_versions(events(spark, folder), "event_no", [F.col("Date_added")]), "events-before")
+    after = materialize(feed_plan.upsert_events(before, parsed), "events-after")
+    incremental.build_stored_mart(wh, silver_plan.silver(bronze_plan.ingest_bronze(before, lk)))
+    return incremental.refresh_stored_mart(wh, before, after, parsed, lk).select(*MART_SCHEMA.names)
 
 
 def stable_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Company keys after the delivered files: old members keep keys, new ones follow the largest."""
-    first = star.dim_company(silver_rows(spark, folder))
-    after = silver_plan.silver(bronze_plan.ingest_bronze(feed_upsert_events(spark, folder), lookup(spark, folder)))
-    candidates = after.where(F.col("company_name").isNotNull()).select("company_name", "stage_group")
-    return extend_keys(first, candidates, "company_id", ["company_name", "stage_group"])
+    """Store the snapshot's company keys, then extend them: old members keep keys, new ones follow the largest."""
+    _published(star.dim_company(silver_rows(spark, folder)), incremental.COMPANY_KEYS)
+    after = silver_plan.silver(bronze_plan.ingest_bronze(merged_events(spark, folder), lookup(spark, folder)))
+    return incremental.refresh_company_keys(warehouse(spark), after)
 
 
 # ---------------------------------------------------------------- published warehouse
