@@ -96,3 +96,17 @@ def test_append_feed_to_bronze(spark, sf_small):
     with pytest.raises(FileExistsError):
         incremental.append_feed_to_bronze(wh, lines, lk, mode="errorifexists")
     assert rows_of(wh.table(*refresh.BRONZE)) == rows_of(jobs.feed_append_to_bronze(spark, sf_small))
+
+
+def test_rebuilding_the_stored_mart_replaces_all_quarters(spark, sf_small):
+    wh = _warehouse(spark, "mart_again")
+    rows = jobs.silver_rows(spark, sf_small)
+    incremental.build_stored_mart(wh, rows)
+    recent = rows.where(F.year("date_layoffs") >= 2024)
+    want = mart.comparison_mart(recent)
+    assert rows_of(incremental.build_stored_mart(wh, recent).select(*want.columns)) == rows_of(want)
+
+
+def test_loading_events_forgets_applied_files(spark, sf_small):
+    first, again = (rows_of(jobs.feed_upsert_events(spark, sf_small)) for _ in range(2))
+    assert first == again == rows_of(jobs.merged_events(spark, sf_small))
