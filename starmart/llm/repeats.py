@@ -62,8 +62,8 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (first >> np.uint64(7)).astype(np.int64), (first & np.uint64(127)) != np.uint64(127) - (last & np.uint64(127))
 
 
-def zones(ids: list[int], texts: list[bytes]) -> dict[str, np.ndarray]:
-    """Zones of the texts; those equal to an earlier one of the same batch are marked as repeated."""
+def zones(ids: list[int], hashes: list[int], texts: list[bytes]) -> dict[str, np.ndarray]:
+    """Zones of the texts, each known by its id and hash; those equal to an earlier one of the same batch are marked as repeated."""
     joined = b"".join(texts)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
@@ -83,22 +83,24 @@ def zones(ids: list[int], texts: list[bytes]) -> dict[str, np.ndarray]:
         count = np.diff(np.append(first, len(at)))
         digest = hash_slices(part, at[first] - low, count + LENGTH - 1).view(np.int64)
         ties = np.logical_or.reduceat(twice, first) | (count > WINDOW)
-        found.append((anchor[first], digest, np.array(ids, np.int64)[owner[first]], at[first] - begins[owner[first]], count, ties))
+        mine = owner[first]
+        found.append((anchor[first], digest, np.array(ids, np.int64)[mine], np.array(hashes, np.int64)[mine], at[first] - begins[mine], count, ties))
     if not found:
-        found = [tuple(np.empty(0, np.int64) for _ in range(6))]
-    anchor, digest, doc, start, count, ties = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.lexsort((start, doc, digest, anchor))
-    anchor, digest, doc, start, count, ties = (x[order] for x in (anchor, digest, doc, start, count, ties))
+        found = [tuple(np.empty(0, np.int64) for _ in range(7))]
+    anchor, digest, doc, text, start, count, ties = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((start, text, doc, digest, anchor))
+    anchor, digest, doc, text, start, count, ties = (x[order] for x in (anchor, digest, doc, text, start, count, ties))
     repeated = np.zeros(len(anchor), bool)
-    repeated[1:] = (anchor[1:] == anchor[:-1]) & (digest[1:] == digest[:-1]) & ((doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))
+    repeated[1:] = (anchor[1:] == anchor[:-1]) & (digest[1:] == digest[:-1]) & (
+        (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1]))
     # What is settled needs no meeting, so it is spread out instead of following its anchor.
     spread = np.where(repeated, (doc * 1_000_003 + start) * 7_919, anchor)
-    return {"anchor": spread, "digest": digest, "doc": doc, "start": start, "count": count,
+    return {"anchor": spread, "digest": digest, "doc": doc, "text": text, "start": start, "count": count,
             "mark": np.where(repeated, REPEATED, np.where(ties.astype(bool), EDGE, 0))}
 
 
-_ZONE = "anchor long, digest long, doc long, start long, count long, mark long"
-_COLUMNS = ("anchor", "digest", "doc", "start", "count", "mark")
+_ZONE = "anchor long, digest long, doc long, text long, start long, count long, mark long"
+_COLUMNS = ("anchor", "digest", "doc", "text", "start", "count", "mark")
 
 
 def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -110,7 +112,7 @@ def _find_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = max(1, len(batch) * SEGMENT // max(batch.nbytes, 1))
         for i in range(0, len(batch), rows):
             part = batch.slice(i, rows)
-            yield _batch(zones(part.column(0).to_pylist(), [x or b"" for x in part.column(1).to_pylist()]))
+            yield _batch(zones(part.column(0).to_pylist(), part.column(1).to_pylist(), [x or b"" for x in part.column(2).to_pylist()]))
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,11 +121,11 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Only the first zone of the current anchor waits for its successor, so a
     frequent anchor needs no memory.
     """
-    waiting = np.empty((6, 0), np.int64)
+    waiting = np.empty((len(_COLUMNS), 0), np.int64)
     closed = {"anchor": None}  # the anchor known to have several kinds of zones
 
     def settle(rows: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
-        anchor, digest, doc, start, _, mark = rows
+        anchor, digest, doc, text, start, _, mark = rows
         known = mark == REPEATED
         same = np.zeros(rows.shape[1], bool)
         same[1:] = anchor[1:] == anchor[:-1]
@@ -131,7 +133,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         equal[1:] &= digest[1:] == digest[:-1]
         leads = ~equal  # first of its kind
         head = np.maximum.accumulate(np.where(leads, np.arange(len(anchor)), 0))
-        repeated = known | (equal & ((doc != doc[head]) | (start != start[head])))
+        repeated = known | (equal & ((doc != doc[head]) | (text != text[head]) | (start != start[head])))
         group = np.cumsum(~same) - 1
         kinds = np.bincount(group, leads & ~known, group[-1] + 1)[group]
         edge = leads & ~known & ((kinds > 1) | (mark == EDGE) | (anchor == closed["anchor"]))
@@ -140,12 +142,12 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not last and kinds[-1] > 1:
             closed["anchor"] = anchor[-1]
         out = rows[:, :keep].copy()
-        out[5] = np.where(repeated[:keep], REPEATED, np.where(edge[:keep], EDGE, 0))
+        out[-1] = np.where(repeated[:keep], REPEATED, np.where(edge[:keep], EDGE, 0))
         held = rows[:, keep : keep + 1] if not last else rows[:, :0]
         later = rows[:, keep + 1 :][:, repeated[keep + 1 :]].copy() if not last else rows[:, :0]
         if later.shape[1]:
-            later[5] = REPEATED
-        return np.concatenate([out[:, out[5] > 0], later], axis=1), held
+            later[-1] = REPEATED
+        return np.concatenate([out[:, out[-1] > 0], later], axis=1), held
 
     for batch in batches:
         rows = np.concatenate([waiting, np.stack([np.asarray(c, np.int64) for c in batch.columns])], axis=1)
@@ -196,20 +198,20 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     rows: list[tuple] = []
 
     def done(group: list[tuple]) -> pa.RecordBatch:
-        texts = [r[3] for r in group]
+        texts = [r[4] for r in group]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         counts = sizes - LENGTH + 1
-        doc, first = np.repeat([r[1] for r in group], counts), np.repeat([r[2] for r in group], counts)
+        doc, text, first = (np.repeat([r[i] for r in group], counts) for i in (1, 2, 3))
         inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         begin = np.repeat(np.cumsum(sizes) - sizes, counts) + inner
         start = first + inner
-        order = np.lexsort((start, doc))
+        order = np.lexsort((start, text, doc))
         fresh = np.ones(len(order), bool)
-        fresh[1:] = (doc[order[1:]] != doc[order[:-1]]) | (start[order[1:]] != start[order[:-1]])
+        fresh[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in (doc, text, start)], axis=0)
         position = np.empty(len(order), np.int64)
         position[order] = np.cumsum(fresh)
         hit = earlier_matches(b"".join(texts), begin, position)
-        return _batch({"doc": doc[hit], "start": start[hit], "count": np.ones(int(hit.sum()), np.int64)})
+        return _batch({"doc": doc[hit], "text": text[hit], "start": start[hit], "count": np.ones(int(hit.sum()), np.int64)})
 
     size = 0
     for batch in batches:
@@ -218,7 +220,7 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield done(rows)
                 rows, size = [], 0
             rows.append(row)
-            size += len(row[3])
+            size += len(row[4])
     if rows:
         yield done(rows)
 
@@ -235,28 +237,32 @@ def _strings(pieces: list) -> list:
 
 
 def repeated_starts(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Runs of starts (``doc``, ``start``, ``count``) whose strings also start earlier; ``docs`` has ``doc`` and binary ``bytes``."""
+    """Runs of starts (``doc``, ``text``, ``start``, ``count``) whose strings also start earlier.
+
+    ``docs`` has ``doc``, ``text`` (a hash of the bytes, which tells texts of one id apart) and binary ``bytes``.
+    """
     share_package(docs.sparkSession)
-    found = docs.select("doc", "bytes").mapInArrow(_find_zones, _ZONE)
-    ordered = found.repartition("anchor").sortWithinPartitions("anchor", "digest", "doc", "start")
+    found = docs.select("doc", "text", "bytes").mapInArrow(_find_zones, _ZONE)
+    ordered = found.repartition("anchor").sortWithinPartitions("anchor", "digest", "doc", "text", "start")
     settled = materialize(ordered.mapInArrow(_settle, _ZONE), "repeats-zones")
 
     edges = settled.where(F.col("mark") == EDGE)
-    wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("zones"))
+    wanted = edges.groupBy("doc", "text").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("zones"))
     cut = F.transform("zones", lambda z: F.struct(
         z["anchor"].alias("anchor"), z["start"].alias("start"),
         F.substr(F.col("bytes"), (z["start"] + 1).cast("int"), (z["count"] + LENGTH - 1).cast("int")).alias("piece")))
-    pieces = materialize(docs.join(wanted, "doc").select("doc", F.inline(cut)).select("anchor", "doc", "start", "piece"), "repeats-edges")
+    pieces = materialize(docs.join(wanted, ["doc", "text"]).select("doc", "text", F.inline(cut)).select("anchor", "doc", "text", "start", "piece"), "repeats-edges")
     crowded = pieces.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
     few = pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    compared = few.select("anchor", "doc", "start", "piece").mapInArrow(_compare_edges, "doc long, start long, count long")
+    compared = few.select("anchor", "doc", "text", "start", "piece").mapInArrow(_compare_edges, "doc long, text long, start long, count long")
 
     hashes = batch_column(_strings, "array<struct<a:long,b:long>>", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])), F.col("piece"))
-    strings = pieces.join(crowded, "anchor", "left_semi").select("doc", "start", F.posexplode(hashes).alias("at", "string")).select(
-        "doc", (F.col("start") + F.col("at")).alias("start"), "string.a", "string.b")
-    firsts = strings.groupBy("a", "b").agg(F.min(F.struct("doc", "start")).alias("first"))
-    crossed = strings.join(firsts, ["a", "b"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start", F.lit(1).cast("long").alias("count"))
-    return settled.where(F.col("mark") == REPEATED).select("doc", "start", "count").union(compared).union(crossed)
+    strings = pieces.join(crowded, "anchor", "left_semi").select("doc", "text", "start", F.posexplode(hashes).alias("at", "string")).select(
+        "doc", "text", (F.col("start") + F.col("at")).alias("start"), "string.a", "string.b")
+    place = F.struct("doc", "text", "start")
+    firsts = strings.groupBy("a", "b").agg(F.min(place).alias("first"))
+    crossed = strings.join(firsts, ["a", "b"]).where(place > F.col("first")).select("doc", "text", "start", F.lit(1).cast("long").alias("count"))
+    return settled.where(F.col("mark") == REPEATED).select("doc", "text", "start", "count").union(compared).union(crossed)
 
 
 def _keep(rows: list) -> list[dict]:
@@ -279,13 +285,14 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``n_bytes``, ``kept`` (the
     remaining UTF-8 bytes), ``n_removed`` and ``n_spans`` for every row. Earlier
     means a smaller id, or the same id and an earlier start; a null id comes
-    first. Overlapping occurrences count, matches never cross texts, and all are
+    first, and different texts of one id follow the order of their hashes. Overlapping occurrences count, matches never cross texts, and all are
     judged on the input. Null texts are empty. Rows that repeat an id and its
     text are one document: neither makes the other a repeat.
     """
     given = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
-    runs = repeated_starts(given, crowd).groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    given = given.withColumn("text", F.xxhash64("bytes"))
+    runs = repeated_starts(given, crowd).groupBy("doc", "text").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     kind = pa.struct([("kept", pa.binary()), ("removed", pa.int64()), ("spans", pa.int64())])
-    cleaned = given.join(runs, "doc", "left").select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), batch_column(
+    cleaned = given.join(runs, ["doc", "text"], "left").select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), batch_column(
         _keep, "struct<kept:binary,removed:long,spans:long>", kind, F.struct("bytes", "runs")).alias("x"))
     return cleaned.select("doc_id", "n_bytes", "x.kept", F.col("x.removed").alias("n_removed"), F.col("x.spans").alias("n_spans"))

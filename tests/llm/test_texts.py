@@ -220,3 +220,15 @@ def test_rows_that_repeat_a_document_keep_its_text(spark):
     rows = [(r["doc_id"], bytes(r["kept"])) for r in repeats.remove_repeats(docs).collect()]
     once = without_repeats([(1, "b" + "xy z" * 40)])[1]
     assert sorted(rows, key=str) == sorted([(1, once), (1, once), (None, b"c" * 50)], key=str)
+
+
+@pytest.mark.parametrize("crowd", [100_000, 1])
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_of_one_id_are_judged_apart(spark, doc_id, crowd):
+    rng = random.Random(12)
+    passage, before, after = ("".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (150, 400, 90))
+    long, short = before + passage + after, "x" + passage + "y"
+    docs = spark.createDataFrame([(doc_id, long), (doc_id, short)], "doc_id long, text string")
+    kept = {r["n_bytes"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(docs, crowd).collect()}
+    # Either text may count as the first; the other one loses the passage and nothing else.
+    assert (kept[len(long)], kept[len(short)]) in ((long, "xy"), (before + after, short))
