@@ -2,7 +2,7 @@
 
 A secret, the account it belongs to and the address it opens are often written
 as separate parts. Each part alone may be harmless, so weak parts are reported
-only when a complementary part lies near them in the same paragraph. Parts are
+only when a complementary part lies in the same paragraph, however long it is. Parts are
 joined as intervals: ordered by position, every part looks at the nearest
 complementary part on either side, which takes one sort per document instead
 of comparing all parts with each other.
@@ -33,8 +33,6 @@ _ASSIGNED_SECRET = r"""(?i:pass(?:word|wd|phrase)|pwd|secret|token|credential|(?
 ROLES = {"assign": "secret", "hex": "secret", "phrase": "secret", "access": "identifier", "account": "identifier", "endpoint": "endpoint"}
 #: A blank line ends a scope.
 SCOPE_BREAK = ("break", r"\n[ \t\r]*\n", 0, 0)
-#: Most characters between parts that belong together.
-REACH = 400
 REDACTED = "[secret]"
 
 
@@ -53,7 +51,7 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
     return F.filter(parts, lambda x: x["size"].isNotNull())
 
 
-def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_credentials(docs: DataFrame) -> DataFrame:
     """Credential spans of every text: ``doc_id``, ``text_hash`` and ``spans``.
 
     ``spans`` holds kind, start, end (code points, end exclusive), ``strong`` and
@@ -98,10 +96,8 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
         last_end = F.max(F.when(here, F.col("end"))).over(before)
         next_start = F.min(F.when(here, F.col("start"))).over(after)
         near[other] = F.coalesce(
-            ((F.col("start") - last_end) <= reach) & (last_end > F.coalesce(F.max(broken).over(before), F.lit(-1))), F.lit(False)
-        ) | F.coalesce(
-            ((next_start - F.col("end")) <= reach)
-            & (next_start <= F.coalesce(F.min(broken).over(after), F.lit(2**31 - 1))), F.lit(False))
+            last_end > F.coalesce(F.max(broken).over(before), F.lit(-1)), F.lit(False)
+        ) | F.coalesce(next_start <= F.coalesce(F.min(broken).over(after), F.lit(2**31 - 1)), F.lit(False))
     is_strong = F.col("kind").isin([kind for kind, *_ in STRONG])
     linked = F.when(F.col("role") == "secret", near["identifier"] | near["endpoint"]).otherwise(near["secret"])
     kept = ranked.withColumn("strong", is_strong).withColumn("linked", linked).withColumn("reported", F.col("strong") | F.coalesce(

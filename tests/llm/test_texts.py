@@ -116,6 +116,13 @@ def test_credentials_link_complementary_parts(spark):
     assert credentials.redact(docs).count() == 10
 
 
+def test_credentials_link_across_a_long_paragraph(spark):
+    filler = "".join(f"option_{i}: {i}\n" for i in range(200))
+    docs = spark.createDataFrame([(1, f"user: bob\n{filler}pwd: hun4"), (2, f"user: bob\n{filler}\npwd: hun4")], "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in credentials.redact(docs).collect()}
+    assert clean[1] == f"[secret]\n{filler}[secret]" and clean[2].endswith("pwd: hun4")
+
+
 def without_repeats(rows):
     seen, out = set(), {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
