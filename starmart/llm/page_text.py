@@ -9,7 +9,9 @@ threshold are kept whole.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,14 @@ form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre se
 #: Elements that form regions; text directly inside one of them belongs to its region.
 REGIONS = frozenset("article aside body dialog div footer form header main menu nav section table".split())
 #: Elements whose text is never content, whatever it says.
-BOILERPLATE = frozenset("""aside button dialog footer form head header iframe menu nav noscript object script select style svg
+BOILERPLATE = frozenset("""aside button dialog footer head header iframe menu nav noscript object script select style svg
 template textarea title""".split())
 #: Words in an element's class, id or role that say the same.
 BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
 disqus footer header login menu modal nav navbar navigation newsletter notice notices popup promo promotion related reply replies respond
 share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words before such a name that make it tell how a page is laid out, not what an element holds.
+LAYOUT_WORDS = frozenset("has hide no show with without".split())
 #: Elements that mark the main text; their lines count this much more.
 MAIN, MAIN_WEIGHT = frozenset(("article", "main")), 20.0
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,21 +41,50 @@ KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 KERNEL /= KERNEL.sum()
 
 
+def names_boilerplate(attrs: list[tuple[str, str | None]], allowed: frozenset[str] = frozenset()) -> bool:
+    """Whether class, id or role call an element boilerplate; ``no-sidebar`` and the like tell of a layout instead."""
+    for name, value in attrs:
+        if name in ("class", "id", "role") and value:
+            for words in value.lower().replace("_", "-").split():
+                before = ""
+                for word in words.split("-"):
+                    if word in BOILERPLATE_NAMES and word not in allowed and before not in LAYOUT_WORDS:
+                        return True
+                    before = word
+    return False
+
+
+class Place(NamedTuple):
+    """Where a line stands: its region, its weight, the doubtful elements around it, and those around its article."""
+
+    region: int = 0
+    weight: float = 1.0
+    doubtful: tuple[int, ...] = ()
+    outside: int = 0
+
+
 class LineParser(HTMLParser):
-    """Collects a page's lines: their text, tags, region and weight."""
+    """Collects a page's lines: their text, tags and place.
+
+    Forms and elements that are boilerplate by name alone are doubtful: they may
+    also hold the whole page, which shows only at its end.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, float]] = []
-        self.open: list[tuple[str, int, float]] = []  # elements that hold regions or boilerplate: tag, region, weight
+        self.lines: list[tuple[str, int, Place]] = []
+        self.open: list[tuple[str, Place]] = []  # elements that hold regions or boilerplate
         self.text: list[str] = []
         self.tags, self.regions = 0, 0
+        self.wrappers: set[int] = set()  # doubtful elements that are forms or hold a main heading
+
+    def place(self) -> Place:
+        return self.open[-1][1] if self.open else Place()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, region, weight = self.open[-1] if self.open else ("", 0, 1.0)
-            self.lines.append((text, self.tags, region, weight))
+            self.lines.append((text, self.tags, self.place()))
             self.tags = 0
         self.text = []
 
@@ -65,21 +98,29 @@ class LineParser(HTMLParser):
             return
         if tag == "body":  # whatever the head left open ends here
             self.open = []
-        named = {word for name, value in attrs if name in ("class", "id", "role") and value
-                 for word in value.lower().replace("-", " ").replace("_", " ").split()}
-        _, region, weight = self.open[-1] if self.open else ("", 0, 1.0)
+        region, weight, doubtful, outside = self.place()
+        if tag == "h1":
+            self.wrappers.update(doubtful)
         # A header inside an article introduces it.
-        introduces = tag == "header" and weight == MAIN_WEIGHT
-        noise = (tag in BOILERPLATE and not introduces) or (tag not in ("html", "body", *MAIN) and named & BOILERPLATE_NAMES)
-        if tag in REGIONS or noise:
+        inside = weight == MAIN_WEIGHT and not doubtful
+        introduces = tag == "header" and inside
+        noise = tag in BOILERPLATE and not introduces
+        named = tag not in ("html", "body") and not introduces and names_boilerplate(attrs, frozenset({"header"} if inside else ()))
+        # The page's own article may be called anything; one inside a doubtful element must not be called a comment.
+        doubt = tag == "form" or (named and (tag not in MAIN or bool(doubtful)))
+        if tag in REGIONS or noise or doubt:
             if noise or weight == 0:
                 weight = 0.0
-            elif tag in MAIN:
-                weight = MAIN_WEIGHT
-            if weight < MAIN_WEIGHT or tag in MAIN:  # the parts of an article stay one region
+            elif tag in MAIN and not doubt:
+                weight, doubtful, outside = MAIN_WEIGHT, (), outside + len(doubtful)
+            if weight < MAIN_WEIGHT or tag in MAIN or doubt:  # the parts of an article stay one region
                 self.regions += 1
                 region = self.regions
-            self.open.append((tag, region, weight))
+            if doubt:
+                doubtful = (*doubtful, self.regions)
+                if tag == "form":
+                    self.wrappers.add(self.regions)
+            self.open.append((tag, Place(region, weight, doubtful, outside)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,6 +140,23 @@ class LineParser(HTMLParser):
         self.text.append(data)
 
 
+def line_weights(lines: list[tuple[str, int, Place]], wrappers: set[int]) -> list[float]:
+    """The weight of each line, 0 for boilerplate.
+
+    A form, or an element that holds a main heading, is the page itself if it has
+    more than half of the text. Articles inside doubtful elements count unless
+    others lie further out, as an article does beside its related ones.
+    """
+    held: Counter[int] = Counter()
+    for text, _, place in lines:
+        if place.weight:
+            held.update(dict.fromkeys((*place.doubtful, 0), len(text)))
+    pages = {x for x in wrappers if 2 * held[x] > held[0]}
+    weights = [0.0 if set(place.doubtful) - pages else place.weight for *_, place in lines]
+    least = min((place.outside for (*_, place), w in zip(lines, weights, strict=True) if w == MAIN_WEIGHT), default=0)
+    return [0.0 if place.outside > least else w for (*_, place), w in zip(lines, weights, strict=True)]
+
+
 def main_text(html: str | None) -> str:
     """The page's content blocks in order, parted by an empty line; empty if there are none."""
     parser = LineParser()
@@ -107,8 +165,8 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    texts, tags, regions, weights = zip(*parser.lines, strict=True)
-    weights, regions = np.array(weights), np.array(regions)
+    texts, tags, places = zip(*parser.lines, strict=True)
+    weights, regions = np.array(line_weights(parser.lines, parser.wrappers)), np.array([place.region for place in places])
     ratio = np.fromiter(map(len, texts), float, len(texts)) / np.maximum(tags, 1) * weights
     smooth = np.convolve(np.pad(ratio, 2, mode="edge"), KERNEL, "valid")
     best = np.zeros(regions.max() + 1)

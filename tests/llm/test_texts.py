@@ -222,6 +222,29 @@ def test_page_text_keeps_the_article_alone():
     assert page_text.main_text(plain).endswith("End.") and not page_text.main_text(plain).startswith("xy")
 
 
+BODY = "<h1>Title</h1>" + "<p>Many words make up this long paragraph of text.</p>" * 3
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content with-sidebar">{BODY}</div>', f'<div class="no-sidebar"><article>{BODY}</article></div>',
+    f'<form id="page"><div>{BODY}</div></form>', f'<form><nav>Home</nav><main>{BODY}</main></form>',
+    f'<div class="site-banner-page">{BODY}</div>', f'<div class="widget"><article>{BODY}</article></div><div>Some site</div>',
+    f'<article><header class="entry-header">{BODY[:14]}</header>{BODY[14:]}</article>',
+    f'<article><div class="entry-header">{BODY[:14]}</div>{BODY[14:]}</article>'])
+def test_page_text_survives_names_and_forms_around_the_page(page):
+    text = page_text.main_text(f"<body>{page}</body>")
+    assert text.startswith("Title\n\nMany words") and text.count("Many words") == 3
+
+
+def test_page_text_leaves_comments_and_related_articles_out():
+    extra = "".join(f"<article class='comment-body'><p>Reader {i} says a great deal about many things here.</p></article>" for i in range(9))
+    related = "<div class=related><article><p>Another article that has nothing to do with this one.</p></article></div>"
+    page = f"<body><article>{BODY}</article>{related}<div id=comments>{extra}</div><form><p>Your name</p></form></body>"
+    for html in (page, page.replace("<body>", "<body><div class=widget>").replace("</body>", "</div></body>")):
+        text = page_text.main_text(html)
+        assert text.count("Many words") == 3 and not re.search("Reader|Another|Your name", text)
+
+
 def test_rows_that_repeat_a_document_keep_its_text(spark):
     docs = spark.createDataFrame([(1, "b" + "xy z" * 40), (1, "b" + "xy z" * 40), (None, "c" * 50)], "doc_id long, text string")
     rows = [(r["doc_id"], bytes(r["kept"])) for r in repeats.remove_repeats(docs).collect()]
