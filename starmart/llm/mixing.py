@@ -9,14 +9,14 @@ which each of its documents is drawn.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
-#: Sources beyond the largest ones share one target, so that the table of cells stays small.
-MAX_SOURCES = 1_000
-OTHER = "(other)"
+#: Most cells whose drawing rates are sent to every worker; those of more are joined by shuffle.
+MAX_SENT = 500_000
 DIMENSIONS = ("source", "lang", "topic")
 
 
@@ -66,37 +66,38 @@ def mix(docs: DataFrame, topic: Column, languages: dict[str, float], topics: dic
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"))
     rows = materialize(docs.select(facts.alias("facts")).groupBy("facts.source", "facts.lang", "facts.topic").agg(
         F.sum("facts.tokens").alias("tokens")), "mixing")
-    sums = rows.groupBy("source").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_SOURCES).collect()
-    named = {"source": [r["source"] for r in sums], "lang": list(languages), "topic": list(topics)}
+    named = {"lang": list(languages), "topic": list(topics)}
 
-    def cell(name: str, value: Column) -> Column:
-        return F.when(value.isin(named[name]), value).otherwise(OTHER).alias(f"{name}_cell") if named[name] else F.lit(OTHER).alias(f"{name}_cell")
+    def cell(at: str) -> list[Column]:
+        """A cell in numbers: a hash of the source, and places among the named languages and topics."""
+        places = [F.coalesce(F.array_position(F.array(*map(F.lit, named[name])), F.col(f"{at}{name}")), F.lit(0)).cast("int")
+                  if named[name] else F.lit(0) for name in named]
+        return [F.xxhash64(f"{at}source").alias("source_cell"), *[x.alias(f"{name}_cell") for name, x in zip(named, places, strict=True)]]
 
     cells = [f"{name}_cell" for name in DIMENSIONS]
-    # One row per named source, language and topic at most, whatever the number of documents.
-    table = rows.groupBy(*[cell(name, F.col(name)) for name in DIMENSIONS]).agg(F.sum("tokens").alias("n")).where("n > 0").orderBy(*cells).collect()
-    tokens = np.array([r["n"] for r in table], float)
+    # A few numbers for each source, language and topic that occur together, whatever the number of documents.
+    table = rows.select(*cell(""), "tokens").groupBy(*cells).agg(F.sum("tokens").alias("n")).where("n > 0").toArrow().sort_by(
+        [(c, "ascending") for c in cells])
+    tokens = table["n"].to_numpy().astype(float)
     members, targets = [], []
-    for name, wanted in zip(cells, (None, languages, topics), strict=True):
-        categories = sorted({r[name] for r in table})
-        group = np.array([categories.index(r[name]) for r in table], np.int64)
+    for name, wanted in zip(DIMENSIONS, (None, languages, topics), strict=True):
+        categories, group = np.unique(table[f"{name}_cell"].to_numpy(), return_inverse=True)
         have = np.bincount(group, tokens, len(categories))
         if wanted is None:
             aim = have**flatten
         else:
-            rest = have * np.array([c not in wanted for c in categories])
-            spare = max(1 - sum(wanted.get(c, 0) for c in categories), 0)
-            aim = np.array([wanted.get(c, 0) for c in categories], float) + (spare * rest / rest.sum() if rest.sum() else 0)
+            shares = np.array([0.0, *wanted.values()])[categories]
+            rest = have * (categories == 0)
+            spare = max(1 - shares.sum(), 0)
+            aim = shares + (spare * rest / rest.sum() if rest.sum() else 0)
         members.append(group)
         targets.append(aim / aim.sum() if aim.sum() else aim)
     kept = rake(tokens, members, targets, share)
-    rates = spark.createDataFrame([(*(r[c] for c in cells), float(k / r["n"])) for r, k in zip(table, kept, strict=True)],
-                                  ", ".join(f"{c} string" for c in cells) + ", probability double")
-    placed = docs.drop("mix").withColumn("mix", facts)
-    placed = placed.select("*", F.struct(*[cell(name, F.col(f"mix.{name}")) for name in DIMENSIONS]).alias("_cell"))
-    rates = rates.select(F.struct(*cells).alias("_cell"), F.col("probability").alias("_probability"))
+    rates = spark.createDataFrame(table.select(cells).append_column("_probability", pa.array(kept / np.maximum(tokens, 1))))
+    rates = rates.select(F.struct(*cells).alias("_cell"), "_probability")
+    placed = docs.drop("mix").withColumn("mix", facts).select("*", F.struct(*cell("mix.")).alias("_cell"))
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
-    joined = placed.join(F.broadcast(rates), "_cell", "left")
+    joined = placed.join(F.broadcast(rates) if len(tokens) <= MAX_SENT else rates, "_cell", "left")
     probability = F.coalesce("_probability", F.lit(0.0))
     mixed = F.struct("mix.*", probability.alias("probability"), (chance < probability).alias("drawn"))
     return joined.withColumn("mix", mixed).drop("_cell", "_probability")

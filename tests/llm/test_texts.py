@@ -207,6 +207,17 @@ def test_mixing_meets_targets_and_handles_odd_rows(spark):
     assert mixing.mix(docs.limit(0), F.lit("all"), {"en": 1.0}, {}).count() == 0
 
 
+@pytest.mark.parametrize("sent", [mixing.MAX_SENT, 10])
+def test_every_source_has_its_own_target(spark, monkeypatch, sent):
+    monkeypatch.setattr(mixing, "MAX_SENT", sent)
+    sizes = [1000] * 1000 + [10] * 3000
+    docs = spark.createDataFrame([(i, "w " * n, f"s{i}", "en") for i, n in enumerate(sizes)], "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix(docs, F.lit("all"), {"en": 1.0}, {"all": 1.0}, share=0.01).select("mix.*").collect()
+    kept = {n: sum(r["tokens"] * r["probability"] for r in mixed if r["tokens"] == n) for n in (1000, 10)}
+    assert len(mixed) == len(sizes)
+    assert abs(kept[10] / sum(kept.values()) - 3000 * 10**0.7 / (3000 * 10**0.7 + 1000 * 1000**0.7)) < 1e-3
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p><p>no</p>"</script></head><body>
 <nav><ul><li><a href=/a>Home</a><li><a>News</a></ul></nav><div class="cookie-notice">We use cookies, many of them, read on.</div>
 <article><header><h1>A &amp; B</h1></header><p>First  paragraph with
