@@ -1,36 +1,42 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over terms that toxic examples favour. An inverted
-index of the examples stores, for every term and block of examples, the largest
-weight; a search visits blocks in order of the score they could reach and stops
-when no block can beat the neighbours found, so its result is exact. Neighbours
+Texts become TF-IDF vectors over every word of the examples. A word matches as
+strongly as toxic examples favour it; words they do not favour only add to a
+text's length. An inverted index of the examples stores, for every term and
+block of examples, the largest weight. A search adds terms in order of what they
+can still contribute and stops when the rest can bring no other example among
+the nearest, so its result is exact. Neighbours
 vote with weights that fall with distance, and votes are turned into
 probabilities by how often equal votes were right among the examples.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.workers import batch_column, share_package
 from starmart.session import materialize
 
-#: Most labelled examples in the index, chosen by a hash of their id; and most terms.
+#: Most labelled examples in the index, chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 256
 NEIGHBOURS = 15
-#: Fewest examples that hold a term, and the least chi-squared value, for it to count.
-LEAST_EXAMPLES = 5
-LEAST_CHI_SQUARED = 60.0
+#: Examples of average toxicity added to those that hold a term, so that a few say less than many.
+PRIOR_EXAMPLES = 3
+#: Share of its TF-IDF weight that every term adds to a text's length.
+PLAIN_SHARE = 0.02
 #: Words also count by their first bytes, which joins inflected forms.
 BEGINNING = 4
-BLOCK = 128
+#: Blocks of examples in the index, and examples that are compared in full once no others can be nearest.
+BLOCKS = 8
+FINALISTS = 150
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -58,90 +64,114 @@ def _held_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "t": pa.array([toxic[x] for x in held], pa.int64())})
 
 
-def select_terms(examples: DataFrame) -> list[bytes]:
-    """Terms that examples (``text``, ``toxic``) labelled 1 hold more often than chance, strongest first."""
+def example_terms(examples: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
+    """The place of every term of the examples (``text``, ``toxic``), and how far toxic ones favour it, from 0 to 1."""
     sums = examples.agg(F.count("*"), F.sum("toxic")).first()
     total, toxic = sums[0], sums[1] or 0
     if not 0 < toxic < total:
-        return []
+        return {}, np.empty(0)
     share_package(examples.sparkSession)
     held = examples.select("text", "toxic").mapInArrow(_held_terms, "term binary, n long, t long")
-    counts = held.groupBy("term").agg(F.sum("n").alias("n"), F.sum("t").alias("t")).where(F.col("n") >= LEAST_EXAMPLES)
-    expected = F.col("n") * (toxic / total)
-    surplus = F.col("t") - expected
-    chi = surplus * surplus / expected / (1 - toxic / total)
-    best = counts.where((surplus > 0) & (chi >= LEAST_CHI_SQUARED)).orderBy(chi.desc(), "term").limit(MAX_TERMS)
-    return [bytes(row["term"]) for row in best.select("term").collect()]
-
-
-def term_counter(terms: list[bytes]) -> Callable[[list], list]:
-    """A function that gives for each text the positions in ``terms`` of those it holds, each followed by its occurrences.
-
-    A last position, one past the terms, stands for all other words, so that one
-    telling word weighs less in a long text. Texts without terms give nothing.
-    """
-    place = {term: i for i, term in enumerate(terms)}
-    starts = {term.rstrip(b"*")[:BEGINNING] for term in terms}
-
-    def count(texts: list) -> list:
-        out = []
-        for text in texts:
-            found: dict[int, int] = {}
-            held = words(text)
-            telling = 0
-            for word in [w for w in held if w[:BEGINNING] in starts]:
-                known = [place[form] for form in forms(word) if form in place]
-                telling += bool(known)
-                for at in known:
-                    found[at] = found.get(at, 0) + 1
-            if found:
-                found[len(terms)] = len(held) - telling + 1
-            out.append([x for pair in sorted(found.items()) for x in pair])
-        return out
-
-    return count
-
-
-def term_counts(text: Column, terms: list[bytes]) -> Column:
-    return batch_column(term_counter(terms), "array<int>", pa.list_(pa.int32()), text)
+    table = held.groupBy("term").agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow().sort_by("term")
+    n, t = table["n"].to_numpy(), table["t"].to_numpy()
+    surplus = np.maximum(t - n * (toxic / total), 0) / (n + PRIOR_EXAMPLES) / (1 - toxic / total)
+    return {term: i for i, term in enumerate(table["term"].to_pylist())}, surplus**2
+
+
+def count_terms(text: str | None, place: dict[bytes, int]) -> list[int]:
+    """The places of the terms that a text holds, each followed by its occurrences."""
+    found: dict[int, int] = {}
+    for word, times in Counter(words(text)).items():
+        for form in forms(word):
+            at = place.get(form)
+            if at is not None:
+                found[at] = found.get(at, 0) + times
+    return [x for pair in found.items() for x in pair]
+
+
+def document_frequencies(docs: DataFrame, place: Broadcast, terms: int) -> np.ndarray:
+    """How many of the texts hold each term."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, total = place.value, np.zeros(terms, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                total[list({known[form] for word in set(words(text.as_py())) for form in forms(word) if form in known})] += 1
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"term": pa.array(held, pa.int64()), "n": pa.array(total[held], pa.int64())})
+
+    sums = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(terms)
+    frequency[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    return frequency
 
 
 class BlockMaxIndex:
-    """Exact cosine search over unit vectors of examples, given as (terms, weights)."""
+    """Exact cosine search over vectors of examples, no longer than 1, given as (terms, weights)."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
-        self.size, blocks = len(vectors), -(-len(vectors) // BLOCK)
-        sizes = [len(t) for t, _ in vectors]
-        term = np.concatenate([np.empty(0, np.int64), *[t for t, _ in vectors]]).astype(np.int64)
-        weight = np.concatenate([np.empty(0), *[w for _, w in vectors]])
-        example = np.repeat(np.arange(self.size), sizes)
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        # Postings of a term within a block lie between two neighbouring bounds.
-        cell = term[order] * blocks + self.example // BLOCK
-        self.bounds = np.searchsorted(cell, np.arange(terms * blocks + 1)).reshape(-1)
-        self.blocks = blocks
-        self.largest = np.zeros((terms, blocks))
-        np.maximum.at(self.largest, (term, example // BLOCK), weight)
+        self.size = len(vectors)
+        self.sizes = np.array([len(t) for t, _ in vectors], np.int64)
+        self.term = np.concatenate([np.empty(0, np.int32), *[t for t, _ in vectors]]).astype(np.int32)
+        self.own = np.concatenate([np.empty(0, np.float32), *[w for _, w in vectors]]).astype(np.float32)
+        self.terms, self.arranged = terms, False
+
+    def arrange(self) -> None:
+        """Build what searches need from the vectors, where the first search is made."""
+        terms, self.arranged = self.terms, True
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        example = np.repeat(np.arange(self.size, dtype=np.int32), self.sizes)
+        self.width = -(-self.size // BLOCKS)
+        self.largest = np.zeros((terms, BLOCKS), np.float32)
+        np.maximum.at(self.largest, (self.term, example // max(self.width, 1)), self.own)
+        order = np.argsort(self.term, kind="stable")
+        self.example, self.weight = example[order], self.own[order]
+        self.bounds = np.searchsorted(self.term[order], np.arange(terms + 1))
+        self.query = np.zeros(terms)
+
+    def __getstate__(self) -> tuple:
+        """The vectors alone, packed, because every worker gets a copy."""
+        return self.size, self.sizes, zlib.compress(self.term.tobytes(), 1), zlib.compress(self.own.tobytes(), 1), self.terms
+
+    def __setstate__(self, state: tuple) -> None:
+        self.size, self.sizes, term, own, self.terms = state
+        self.term, self.own = np.frombuffer(zlib.decompress(term), np.int32), np.frombuffer(zlib.decompress(own), np.float32)
+        self.arranged = False
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of highest similarity above zero, and the similarities, best first."""
-        reach = weights @ self.largest[terms]
-        best, ids = np.empty(0), np.empty(0, np.int64)
-        for block in np.argsort(-reach, kind="stable").tolist():
-            if reach[block] <= 0 or (len(best) == k and reach[block] <= best[-1]):
+        if not self.arranged:
+            self.arrange()
+        reach = weights[:, None] * self.largest[terms]
+        order = np.argsort(-reach.max(axis=1), kind="stable")
+        terms, weights = terms[order], weights[order]
+        # What the terms from each one on can still add, by block; a little more for rounding.
+        rest = np.zeros((len(terms) + 1, BLOCKS))
+        rest[:-1] = np.cumsum(reach[order][::-1], axis=0)[::-1] * (1 + 1e-6)
+        scores, done, step = np.zeros(BLOCKS * self.width), 0, 16
+        while True:
+            for term, weight in zip(terms[done : done + step].tolist(), weights[done : done + step].tolist(), strict=True):
+                a, b = self.bounds[term], self.bounds[term + 1]
+                scores[self.example[a:b]] += weight * self.weight[a:b]
+            done, step = min(done + step, len(terms)), 2 * step
+            if skip >= 0:
+                scores[skip] = 0
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+            could = scores.reshape(BLOCKS, -1) + rest[done][:, None]
+            near = np.flatnonzero((could >= least) & (could > 0))
+            near = near[(near < self.size) & (near != skip)]
+            if done == len(terms) or len(near) <= FINALISTS:
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-                a, b = self.bounds[term * self.blocks + block : term * self.blocks + block + 2]
-                scores[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            if skip // BLOCK == block:
-                scores[skip % BLOCK] = 0
-            near = np.flatnonzero(scores)
-            best, ids = np.concatenate([best, scores[near]]), np.concatenate([ids, near + block * BLOCK])
-            top = np.argsort(-best, kind="stable")[:k]
-            best, ids = best[top], ids[top]
-        return ids, best
+        similarity = scores[near]
+        if done < len(terms) and len(near):
+            self.query[terms] = weights
+            sizes = self.sizes[near]
+            begins = np.cumsum(sizes) - sizes
+            at = np.arange(sizes.sum()) + np.repeat(self.begins[near] - begins, sizes)
+            similarity = np.bincount(np.repeat(np.arange(len(near)), sizes), self.query[self.term[at]] * self.own[at], len(near))
+            self.query[terms] = 0
+        top = np.lexsort((near, -similarity))[:k]
+        top = top[similarity[top] > 0]
+        return near[top], similarity[top]
 
 
 def rising_rates(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,41 +191,45 @@ def rising_rates(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.
 class Scorer:
     """Scores term counts by distance-weighted votes of the nearest examples."""
 
-    def __init__(self, examples: list[list[int]], labels: np.ndarray, ids: list[int], idf: np.ndarray):
-        self.idf = idf
-        vectors = [self.vector(x) for x in examples]
+    def __init__(self, examples: list[np.ndarray], labels: np.ndarray, ids: list[int], idf: np.ndarray, strength: np.ndarray):
+        self.idf, self.strength = idf.astype(np.float32), strength.astype(np.float32)
+        vectors = [(t.astype(np.int32), w.astype(np.float32)) for t, w in map(self.vector, examples)]
         filled = np.array([len(t) > 0 for t, _ in vectors], bool)
         # Examples with the same leading term share blocks, which keeps the bounds tight.
-        order = sorted(np.flatnonzero(filled).tolist(), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1][:-1])]), ids[i]))
+        order = sorted(np.flatnonzero(filled).tolist(), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), ids[i]))
         self.ids, self.labels = [ids[i] for i in order], labels[order]
         self.index = BlockMaxIndex([vectors[i] for i in order], len(idf))
         without = labels[~filled]
         self.plain_rate = float((without.sum() + labels.mean()) / (len(without) + 1)) if len(labels) else 0.0
-        votes = np.array([self.vote(*self.index.search(*vectors[i], NEIGHBOURS, skip=n)) for n, i in enumerate(order)])
-        self.steps, self.rates = rising_rates(votes, self.labels)
 
-    def vector(self, pairs: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        terms, counts = np.array(pairs[::2], np.int64), np.array(pairs[1::2], float)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
+    def vector(self, pairs: list[int] | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms that can match and their weights, as parts of a text's whole length."""
+        pairs = np.asarray(pairs, np.int64)
+        terms = pairs[::2]
+        plain = (1 + np.log(pairs[1::2])) * self.idf[terms]
+        weights = plain * self.strength[terms]
+        telling = weights > 0
+        return terms[telling], weights[telling] / np.sqrt((weights**2).sum() + ((PLAIN_SHARE * plain) ** 2).sum())
 
     def vote(self, ids: np.ndarray, similarity: np.ndarray) -> float:
         if not len(ids):
             return 0.0
-        weights = 1 / (0.1 + np.maximum(1 - similarity, 0))
+        weights = similarity / (0.1 + np.maximum(1 - similarity, 0))
         return float((weights * self.labels[ids]).sum() / weights.sum())
 
-    def score(self, rows: list[list[int]]) -> list[dict]:
-        known: dict[tuple, dict] = {}
-        for key in {tuple(x or ()) for x in rows}:
-            terms, weights = self.vector(list(key))
-            if not len(terms) or not self.index.size:
-                known[key] = {"score": self.plain_rate, "examples": [], "terms": []}
-                continue
-            near, similarity = self.index.search(terms, weights, NEIGHBOURS)
-            at = max(int(np.searchsorted(self.steps, self.vote(near, similarity), "right")) - 1, 0)
-            known[key] = {"score": float(self.rates[at]), "examples": [self.ids[i] for i in near], "terms": terms.tolist()}
-        return [known[tuple(x or ())] for x in rows]
+    def own_votes(self, rows: list[dict], place: dict[bytes, int]) -> list[float | None]:
+        """The vote of the other examples on each example; null for those without a telling term."""
+        at = {x: i for i, x in enumerate(self.ids)}
+        return [self.vote(*self.index.search(*self.vector(count_terms(r["text"], place)), NEIGHBOURS, skip=at[r["doc_id"]])) if r["doc_id"] in at else None for r in rows]
+
+    def score(self, pairs: list[int], steps: np.ndarray, rates: np.ndarray) -> dict:
+        terms, weights = self.vector(pairs)
+        if not len(terms) or not self.index.size:
+            return {"score": self.plain_rate, "examples": [], "terms": []}
+        near, similarity = self.index.search(terms, weights, NEIGHBOURS)
+        at = max(int(np.searchsorted(steps, self.vote(near, similarity), "right")) - 1, 0)
+        # A strength of a quarter is half of the way from average to always toxic.
+        return {"score": float(rates[at]), "examples": [self.ids[i] for i in near], "terms": terms[self.strength[terms] >= 0.25].tolist()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
@@ -205,37 +239,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Colum
     (``doc_id``, ``text``), at most ``MAX_EXAMPLES`` of them; document
     frequencies cover all of ``docs``. The findings are a struct of ``score``,
     the probability that a text is toxic, ``examples``, the ids of its nearest
-    examples, and ``terms``, its telling terms. Null and empty texts, and texts
+    examples, and ``terms``, its most telling terms. Null and empty texts, and texts
     without a telling term, get the rate of toxic examples among such texts;
     with no usable labels every score is 0.
     """
     spark = docs.sparkSession
     marked = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    # Labels may name documents that are gone, so the sample is drawn after the join.
-    chosen = docs.select("doc_id").join(marked.dropDuplicates(["doc_id"]), "doc_id").distinct().orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+    # Labels may name documents that are gone, so the sample is drawn after the join. Of different texts of one id, one is taken.
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(marked.dropDuplicates(["doc_id"]), "doc_id")
+    chosen = hashed.groupBy("doc_id").agg(F.min("hash").alias("hash"), F.first("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
     chosen = materialize(chosen, "toxicity-examples")
-    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-texts")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), ["doc_id", "hash"])
+    texts = materialize(texts, "toxicity-texts")
     # Copies of one text would make its chance words look telling.
-    terms = select_terms(texts.dropDuplicates(["text"]))
-
-    counts = docs.select(term_counts(F.col("text"), terms).alias("counts"))
-    held = counts.select(F.explode(F.filter("counts", lambda _, i: i % 2 == 0)).alias("term"))
-    frequency = np.zeros(len(terms) + 1)
-    for row in held.groupBy("term").count().collect():  # MAX_TERMS rows at most
-        frequency[row["term"]] = row["count"]
-    idf = np.log((docs.count() + 1) / (frequency + 1)) + 1
-    idf[-1] = 1  # other words are in every text
-
-    examples = texts.select("doc_id", "toxic", term_counts(F.col("text"), terms).alias("counts")).dropDuplicates(["doc_id"])
-    rows = examples.orderBy("doc_id").collect()  # MAX_EXAMPLES rows at most, each with MAX_TERMS pairs at most
-    scorer = Scorer([r["counts"] for r in rows], np.array([r["toxic"] for r in rows], float), [r["doc_id"] for r in rows], idf)
-    shared = spark.sparkContext.broadcast(scorer)
-    count = term_counter(terms)
-    names = [t.decode("utf-8", "replace") for t in terms]  # the last position has no name
+    place, strength = example_terms(texts.join(F.broadcast(chosen.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))), ["doc_id", "hash"], "left_semi"))
+    known = spark.sparkContext.broadcast(place)
+    idf = np.log((docs.count() + 1) / (document_frequencies(docs, known, len(place)) + 1)) + 1 if place else np.empty(0)
+
+    counts = batch_column(lambda rows: [count_terms(text, known.value) for text in rows], "array<int>", pa.list_(pa.int32()), F.col("text"))
+    rows = texts.select("doc_id", "toxic", counts.alias("counts")).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")  # MAX_EXAMPLES rows at most
+    vectors = [x.values.to_numpy() for x in rows["counts"]]
+    shared = spark.sparkContext.broadcast(Scorer(vectors, rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_pylist(), idf, strength))
+    own = batch_column(lambda rows: shared.value.own_votes(rows, known.value), "double", pa.float64(), F.struct("doc_id", "text"))
+    votes = texts.select("doc_id", "toxic", own.alias("vote")).dropDuplicates(["doc_id"]).toArrow().drop_null()
+    steps, rates = rising_rates(votes["vote"].to_numpy(), votes["toxic"].to_numpy().astype(float))
 
     def find(texts: list) -> list[dict]:
-        return [x | {"terms": [names[i] for i in x["terms"][:-1]]} for x in shared.value.score(count(texts))]
+        found: dict = {}
+        for text in set(texts):
+            pairs = count_terms(text, known.value)
+            x = shared.value.score(pairs, steps, rates)
+            telling = set(x["terms"])
+            names = sorted({form for word in set(words(text)) for form in forms(word) if known.value.get(form) in telling}) if telling else []
+            found[text] = x | {"terms": [name.decode("utf-8", "replace") for name in names]}
+        return [found[text] for text in texts]
 
     kind = pa.struct([("score", pa.float64()), ("examples", pa.list_(pa.int64())), ("terms", pa.list_(pa.string()))])
     return lambda text: batch_column(find, "struct<score:double,examples:array<long>,terms:array<string>>", kind, text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -181,6 +182,24 @@ def test_toxicity_learns_from_examples_and_leaves_clean_texts(spark):
     assert {r["x"]["score"] for r in docs.select(unlearned(F.col("text")).alias("x")).collect()} == {0.0}
 
 
+def test_toxicity_knows_a_wide_vocabulary(spark):
+    rng = random.Random(9)
+    syllables = ["ba", "ke", "lo", "mi", "nu", "pra", "sti", "vor", "zen", "dul"]
+    insults = ["".join(x) for x in itertools.product(syllables, syllables, syllables)][::2]  # 500 invented insults
+    words = ["word%d" % i for i in range(400)]
+    rows = []
+    for i in range(6000):
+        text = [rng.choice(words) for _ in range(20)]
+        if i % 4 == 0:
+            text[3:3] = [insults[i // 4 % 500]]  # each in three texts, the last of them without a label
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    find = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(4000)], "doc_id long, toxic int"))
+    scores = docs.where("doc_id >= 4000").select("doc_id", find(F.col("text"))["score"].alias("score")).collect()
+    right = [(r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in scores]
+    assert sum(right) > 0.98 * len(right)
+
+
 def test_block_max_search_equals_comparing_all_examples():
     rng = np.random.default_rng(6)
     dense = rng.random((700, 12)) * (rng.random((700, 12)) < 0.3)
