@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, credentials, mixing, page_text, repeats, simhash, top_scores, toxicity, vector_groups
+from starmart.llm import bpe, byte_pairs, credentials, fill_in_middle, mixing, page_text, phrases, repeats, simhash, top_scores, toxicity, vector_groups
 
 #: Longest text, in tokens, that fits one training sequence.
 SEQUENCE_TOKENS = 2048
@@ -105,3 +105,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that came before."""
     cleaned = repeats.remove_repeats(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document by a file of byte ranks, and the bytes they decode to, as digests."""
+    docs = table(spark, folder, "documents")
+    encoder = byte_pairs.ByteEncoder(spark, byte_pairs.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken")))
+    encoder.learn(docs)
+    ids = docs.select("doc_id", encoder.encode(F.col("text")).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(encoder.pack(F.col("ids")), 256).alias("ids_sha256"),
+                      F.sha2(encoder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def filled_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, and that its text can be restored."""
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    made = docs.select("doc_id", fill_in_middle.rearranged(F.col("text"), F.concat(F.lit("1:"), F.col("doc_id").cast("string"))).alias("made"))
+    made = made.select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words most often come together."""
+    return phrases.collocations(table(spark, folder, "documents"), least=30, longest=4, top=2000)
