@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.versions import latest_versions
-from starmart.plans import audits, constrained, incremental, reports
+from starmart.plans import audits, companies, constrained, history, incremental, regions, reports, star_merge
 from starmart.plans import bronze as bronze_plan
 from starmart.plans import feed as feed_plan
 from starmart.plans import mart as mart_plan
@@ -415,13 +415,70 @@ def latest_event_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(events(spark, folder), "event_no", [F.col("Date_added")])
 
 
-def feed_upsert_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the snapshot into the stored event table, apply every delivered file to it and return it."""
-    wh, snapshot = warehouse(spark), events(spark, folder)
-    incremental.load_events(wh, snapshot)
-    applied = incremental.apply_feed_files(wh, snapshot, spread(feed_lines(spark, folder)))
+def deliver(spark: SparkSession, folder: str) -> Warehouse:
+    """Bring stored events, company keys and the mart by quarter up to date with all delivered files.
+
+    Everything starts from the snapshot once. Later runs go on from what is
+    stored, and skip files that were applied before.
+    """
+    wh, snapshot, lk = warehouse(spark), events(spark, folder), lookup(spark, folder)
+    incremental.load_snapshot(wh, snapshot, lk)
+    applied = incremental.apply_feed_files(wh, snapshot, spread(feed_lines(spark, folder)), lk)
     log.info("%d files applied, %d lines quarantined", applied.files_applied, applied.lines_quarantined)
-    return wh.table(*incremental.EVENTS_TABLE)
+    return wh
+
+
+def feed_upsert_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored event table after every delivered file was applied to it."""
+    return deliver(spark, folder).table(*incremental.EVENTS_TABLE)
+
+
+def feed_file_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of applied files after all files were delivered twice: what each file did the first time."""
+    deliver(spark, folder)
+    return deliver(spark, folder).table(*incremental.APPLIED_TABLE)
+
+
+def incremental_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored star after the delivered files: facts of changed events written anew, all keys kept."""
+    wh, lk = deliver(spark, folder), lookup(spark, folder)
+    star_merge.start_star(wh, events(spark, folder), lk)
+    changed = star_merge.refresh_star(wh, wh.table(*incremental.EVENTS_TABLE), lk)
+    failed = {r["check_name"]: r["failures"] for r in star_merge.check_star(wh).where("failures > 0").collect()}  # 24 rows at most
+    log.info("%d events written anew; checks with failures: %s", changed, failed)
+    return star_merge.star_rows(wh)
+
+
+def event_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return history.event_change_log(events(spark, folder), materialize(parsed_feed(spark, folder), "feed-rows"))
+
+
+def totals_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    return history.totals_as_known(events(spark, folder), parsed_feed(spark, folder))
+
+
+def company_stage_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.company_stage_history(events(spark, folder))
+
+
+def time_to_next_round(spark: SparkSession, folder: str) -> DataFrame:
+    return history.time_to_next_round(events(spark, folder))
+
+
+def estimated_headcounts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.estimated_headcounts(events(spark, folder))
+
+
+def company_master(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.company_master(events(spark, folder))
+
+
+def double_reported_layoffs(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.double_reported_layoffs(events(spark, folder))
+
+
+def regional_hubs(spark: SparkSession, folder: str) -> DataFrame:
+    return regions.regional_hubs(bronze_rows(spark, folder))
 
 
 def feed_append_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,24 +490,13 @@ def feed_append_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the snapshot's mart by quarter, merge the delivered files, and rewrite only the quarters they touch.
-
-    The event tables before and after the merge are each read several times,
-    so they are written once.
-    """
-    wh, lk = warehouse(spark), lookup(spark, folder)
-    parsed = materialize(parsed_feed(spark, folder), "feed-rows")
-    before = materialize(latest_versions(events(spark, folder), "event_no", [F.col("Date_added")]), "events-before")
-    after = materialize(feed_plan.upsert_events(before, parsed), "events-after")
-    incremental.build_stored_mart(wh, silver_plan.silver(bronze_plan.ingest_bronze(before, lk)))
-    return incremental.refresh_stored_mart(wh, before, after, parsed, lk).select(*MART_SCHEMA.names)
+    """The stored mart by quarter, of which the delivered files rewrote only the quarters they touch."""
+    return deliver(spark, folder).table(*incremental.PARTITIONED_MART).select(*MART_SCHEMA.names)
 
 
 def stable_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the snapshot's company keys, then extend them: old members keep keys, new ones follow the largest."""
-    _published(star.dim_company(silver_rows(spark, folder)), incremental.COMPANY_KEYS)
-    after = silver_plan.silver(bronze_plan.ingest_bronze(merged_events(spark, folder), lookup(spark, folder)))
-    return incremental.refresh_company_keys(warehouse(spark), after)
+    """The stored company keys: old members keep theirs, those that came with delivered files follow the largest."""
+    return deliver(spark, folder).table(*incremental.COMPANY_KEYS)
 
 
 # ---------------------------------------------------------------- published warehouse
@@ -497,8 +543,5 @@ def export_mart(spark: SparkSession, path: str, namespaces: tuple[str, ...] = ("
 
 
 def constrained_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Declared-constraint check of the standalone star: violations per constraint.
-
-    An insert into the constrained tables is refused when any count is above 0.
-    """
-    return constrained.violations(constrained.build(bronze_rows(spark, folder)))
+    """Load the standalone star with declared lengths and keys; rows loaded and set aside per table."""
+    return constrained.load_constrained_star(bronze_rows(spark, folder), warehouse(spark))

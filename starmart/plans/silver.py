@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ def staging_view_sql(bronze_table: str) -> str:
     return f"SELECT {cols} FROM {bronze_table}"
 
 
-def silver(bronze: DataFrame) -> DataFrame:
-    """Staging columns plus ``industry_clean`` and ``stage_group``; raw labels stay."""
-    return staging(bronze).select(
+def silver(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Staging columns plus ``industry_clean`` and ``stage_group``; raw labels stay. Columns in ``carry`` come first."""
+    return bronze.select(*carry, *[F.col(raw).alias(name) for raw, name in STAGING_NAMES]).select(
         "*",
         normalize_industry("industry").alias("industry_clean"),
         group_stage("funding_stage").alias("stage_group"),

@@ -10,6 +10,8 @@ off and joined map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,13 +100,15 @@ def fact_rows(
     location: DataFrame,
     date: DataFrame,
     with_position: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Silver rows with their four surrogate keys and three measures, before numbering.
 
     Plain equality: a null key part gives a null key. Continent is not part of
     the location match, so a place listed under k continents yields k rows.
     With ``with_position`` the rows also carry the file and row index of their
-    stored silver row, which ``silver`` must then be read from.
+    stored silver row, which ``silver`` must then be read from. Columns of
+    ``silver`` in ``carry`` come first in the result.
     """
     position = (
         [F.col("_metadata.file_path").alias("_source_file"), F.col("_metadata.row_index").alias("_source_row")]
@@ -112,6 +116,7 @@ def fact_rows(
         else []
     )
     s = silver.select(
+        *carry,
         *position,
         "company_name",
         "stage_group",
@@ -146,6 +151,7 @@ def fact_rows(
         joined, loc, ["_city", "_country", "_lat", "_lon"], ["_l_city", "_l_country", "_l_lat", "_l_lon"]
     )
     return joined.select(
+        *carry,
         *(SOURCE_POSITION if with_position else []),
         "company_id",
         "industry_id",
@@ -193,9 +199,9 @@ def fact_layoffs(
 
 
 def map_extract(
-    fact: DataFrame, company: DataFrame, industry: DataFrame, location: DataFrame, date: DataFrame
+    fact: DataFrame, company: DataFrame, industry: DataFrame, location: DataFrame, date: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Every fact row with its company, industry, place and period attributes."""
+    """Every fact row with its company, industry, place and period attributes, after its own columns in ``carry``."""
     c = bounded_broadcast(company.select("company_id", "company_name", "stage_group"))
     i = bounded_broadcast(industry.select("industry_id", "industry_name"))
     loc = bounded_broadcast(location.select("location_id", "city", "country", "latitude", "longitude"))
@@ -207,6 +213,7 @@ def map_extract(
         .join(loc, "location_id", "left")
         .join(d, "date_id", "left")
         .select(
+            *carry,
             "total_laid_off",
             "company_name",
             "stage_group",

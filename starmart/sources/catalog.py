@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Default database of each warehouse layer.
-LAYERS = {"bronze": "bronze", "staging": "staging", "silver": "silver", "gold": "gold"}
+LAYERS = {"bronze": "bronze", "staging": "staging", "silver": "silver", "gold": "gold", "standalone": "standalone"}
 
 
 class TableMissing(RuntimeError):
@@ -85,6 +85,34 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
         return self.spark.read.parquet(path).count() if count else None
 
+    def publish_declared(self, df: DataFrame, layer: str, name: str, columns: str) -> None:
+        """Replace the rows of a table declared by the column list ``columns``, whose lengths Spark enforces on insert."""
+        self.ensure_layer(layer)
+        target = self.qualified(layer, name)
+        path = f"{self.root}/{self.layers[layer]}/{name}/declared"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet LOCATION '{path}'")
+        df.select(*self.spark.table(target).columns).write.insertInto(target, overwrite=True)
+
+    def declare_partitioned(self, layer: str, name: str, columns: str, by: Sequence[str]) -> None:
+        """Create an empty table with partitions if it is absent."""
+        self.ensure_layer(layer)
+        path = self._new_version(layer, name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} ({columns}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{path}'")
+
+    def overwrite_parts(self, df: DataFrame, layer: str, name: str) -> None:
+        """Replace those partitions of a table that ``df`` has rows for; others stay as they are."""
+        target, mode = self.qualified(layer, name), "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            df.select(*self.spark.table(target).columns).write.insertInto(target, overwrite=True)
+        finally:
+            self.spark.conf.set(mode, previous)
+
+    def forget(self, layer: str, name: str) -> None:
+        """Take a table out of the catalog; its files stay, as those of replaced versions do."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+
     def append(self, df: DataFrame, layer: str, name: str, mode: str = "append") -> None:
         """Add rows to an existing table without deduplication.
 

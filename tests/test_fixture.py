@@ -115,19 +115,42 @@ def test_fan_out_variants(spark, extra_lookup, extra_event, bronze_rows, fact_ro
     assert extra == fact_rows - s.count()
 
 
-def test_constrained_insert_refuses_over_long_names(spark, tmp_path):
+def test_constrained_star_sets_violating_rows_aside(spark, tmp_path):
     from starmart.plans import constrained
     from starmart.sources.catalog import Warehouse
 
     lookup = spark.createDataFrame(LOOKUP, LOOKUP_SCHEMA)
-    wh = Warehouse(spark, str(tmp_path), {"gold": "gold_constrained"})
-    tables = constrained.build(bronze.ingest_bronze(_events(spark, EVENTS), lookup))
-    assert all(r["violations"] == 0 for r in constrained.violations(tables).collect())
-    constrained.insert(tables, wh)
-    assert spark.table(wh.qualified("gold", "fact_layoffs")).count() == 8
-    # Made-up company name longer than the declared 255 characters.
-    long_name = [("X" * 300,) + EVENTS[0][1:]]
-    bad = constrained.build(bronze.ingest_bronze(_events(spark, EVENTS + long_name), lookup))
-    with pytest.raises(constrained.ConstraintViolation, match="length_company_name_255"):
-        constrained.insert(bad, wh)
-    assert spark.table(wh.qualified("gold", "dim_company")).count() == 7
+    wh = Warehouse(spark, str(tmp_path), {"standalone": "constrained_rows"})
+    result = constrained.load_constrained_star(bronze.ingest_bronze(_events(spark, EVENTS), lookup), wh)
+    assert result.count() == 5 and result.where("rejected_rows > 0").count() == 0
+    # Made-up company name longer than the declared 255 characters, once with trailing spaces.
+    long_names = [("X" * 300, *EVENTS[0][1:]), ("Y" * 250 + " " * 6, *EVENTS[0][1:])]
+    star_rows = {r["table_name"]: r for r in constrained.load_constrained_star(
+        bronze.ingest_bronze(_events(spark, EVENTS + long_names), lookup), wh).collect()}
+    company, fact = star_rows["dim_company"], star_rows["fact_layoffs"]
+    assert (company["loaded_rows"], company["rejected_rows"]) == (7, 2)
+    assert (fact["loaded_rows"], fact["rejected_rows"], fact["facts_without_key"]) == (10, 0, None)
+    assert company["facts_without_key"] == wh.table("standalone", "fact_layoffs").where("company_id is null").count() >= 2
+    keys = [r[0] for r in wh.table("standalone", "dim_company").select("company_id").collect()]
+    assert sorted(keys) == list(range(1, 8))
+    rejected = wh.table("standalone", "rejected_rows").collect()
+    assert {r["rule"] for r in rejected} == {"company_name longer than 255"} and any("X" * 300 in r["row"] for r in rejected)
+
+
+def test_rows_that_break_keys_stay_out(spark, tmp_path):
+    from starmart.plans import constrained
+    from starmart.sources.catalog import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path), {"standalone": "constrained_keys"})
+    dates = spark.createDataFrame([(1, None, 1, 1, 1, 2020), (1, None, 2, 1, 1, 2020), (2, None, 3, 1, 1, 2020), (None, None, 4, 1, 1, 2020)],
+                                  "date_id long, full_date date, day int, month int, quarter int, year int")
+    assert sorted(r["rule"] for part in constrained.load({"dim_date": (dates, "date_id")}, wh) for r in part.collect()) == ["date_id is null", "date_id repeats"]
+    for name, key in (("dim_company", "company_id"), ("dim_industry", "industry_id"), ("dim_location", "location_id")):
+        empty = spark.createDataFrame([], constrained.DDL[name].replace("VARCHAR(255)", "STRING").replace("VARCHAR(100)", "STRING"))
+        constrained.load({name: (empty, key)}, wh)
+    fact = spark.createDataFrame([(1, None, None, None, 1), (2, None, None, None, 9), (3, 5, None, None, 2)],
+                                 "fact_id long, company_id long, industry_id long, location_id long, date_id long").selectExpr(
+        "*", *[f"cast(1 as decimal(18,4)) {c}" for c in ("total_laid_off", "percentage", "funds_raised")])
+    rules = sorted(r["rule"] for part in constrained.load({"fact_layoffs": (fact, "fact_id")}, wh) for r in part.collect())
+    assert rules == ["company_id has no row in dim_company", "date_id has no row in dim_date"]
+    assert [r[0] for r in wh.table("standalone", "fact_layoffs").select("fact_id").collect()] == [1]

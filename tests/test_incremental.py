@@ -110,3 +110,47 @@ def test_rebuilding_the_stored_mart_replaces_all_quarters(spark, sf_small):
 def test_loading_events_forgets_applied_files(spark, sf_small):
     first, again = (rows_of(jobs.feed_upsert_events(spark, sf_small)) for _ in range(2))
     assert first == again == rows_of(jobs.merged_events(spark, sf_small))
+
+
+def test_second_run_goes_on_from_what_is_stored(spark, sf_small):
+    from starmart.plans import star_merge
+
+    first = rows_of(jobs.incremental_star_refresh(spark, sf_small))
+    wh = jobs.warehouse(spark)
+    files = {table: sorted(wh.table(*table).inputFiles()) for table in (
+        incremental.EVENTS_TABLE, incremental.APPLIED_TABLE, incremental.COMPANY_KEYS, incremental.PARTITIONED_MART, star_merge.FACTS)}
+    for job in (jobs.feed_upsert_events, jobs.incremental_mart_refresh, jobs.stable_surrogate_keys, jobs.feed_file_replay):
+        job(spark, sf_small)
+    assert rows_of(jobs.incremental_star_refresh(spark, sf_small)) == first
+    assert files == {table: sorted(wh.table(*table).inputFiles()) for table in files}
+
+
+def test_incremental_star_equals_full_rebuild(spark, sf_small, sf_odd):
+    from starmart.plans import star
+
+    for folder in (sf_odd, sf_small):
+        got = jobs.incremental_star_refresh(spark, folder)
+        rows = silver.silver(bronze.ingest_bronze(jobs.merged_events(spark, folder), jobs.lookup(spark, folder)))
+        dims = [build(rows) for build in (star.dim_company, star.dim_industry, star.dim_location, star.dim_date)]
+        want = star.map_extract(star.fact_rows(rows, *dims), *dims)
+        assert rows_of(got.drop("company_id")) == rows_of(want)
+        keys = {(r[1], r[2]): r[0] for r in jobs.stable_surrogate_keys(spark, folder).collect()}
+        assert all(r["company_id"] == keys.get((r["company_name"], r["stage_group"])) for r in got.collect())
+
+
+def test_log_tells_what_each_file_did(spark, sf_small, sf_odd):
+    for folder in (sf_odd, sf_small):
+        stored = {r["event_no"]: r["Date_added"] for r in jobs.latest_event_versions(spark, folder).collect()}
+        names = sorted(r[0] for r in jobs.feed_lines(spark, folder).select("file_name").distinct().collect())
+        files = {name: {} for name in names}
+        for row in jobs.parsed_feed(spark, folder).where("event_no is not null").collect():
+            seen = files[row["file_name"]]
+            seen[row["event_no"]] = max(filter(None, (seen.get(row["event_no"]), row["Date_added"])), default=None)
+        want = set()
+        for name in names:
+            new = [e for e in files[name] if e not in stored]
+            later = [e for e, added in files[name].items() if e in stored and (stored[e] is None or (added is not None and added >= stored[e]))]
+            want.add((name, len(new), len(later), len(files[name]) - len(new) - len(later)))
+            stored |= {e: files[name][e] for e in new + later}
+        log = jobs.feed_file_replay(spark, folder).collect()
+        assert {tuple(r) for r in log} == want and len(log) == len(want)
