@@ -29,9 +29,9 @@ BLOCK_PHRASES = 1_000_000
 #: A word's number is two digits of the trie's alphabet.
 DIGIT = 2048
 #: Bytes of text handled at once, and distinct words and continuations that a worker keeps before passing them on.
-SLICE_BYTES = 4_000_000
-KEPT_WORDS = 1_000_000
-KEPT_SUMS = 3_000_000
+SLICE_BYTES = 1_500_000
+KEPT_WORDS = 300_000
+KEPT_SUMS = 1_000_000
 #: Language of texts without one.
 UNDETERMINED = "und"
 #: Signs that end a piece of text all become a full stop, which is no part of a word.

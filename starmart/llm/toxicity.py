@@ -3,9 +3,8 @@
 Texts become TF-IDF vectors over every word of the examples. A word matches as
 strongly as toxic examples favour it; words they do not favour only add to a
 text's length. An inverted index of the examples stores, for every term and
-block of examples, the largest weight. A search adds terms in order of what they
-can still contribute and stops when the rest can bring no other example among
-the nearest, so its result is exact. Neighbours
+block of examples, the largest weight. A search skips blocks whose largest weights
+can bring no example among the nearest, so its result is exact. Neighbours
 vote with weights that fall with distance, and votes are turned into
 probabilities by how often equal votes were right among the examples.
 """
@@ -15,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,11 @@ PRIOR_EXAMPLES = 3
 PLAIN_SHARE = 0.02
 #: Words also count by their first bytes, which joins inflected forms.
 BEGINNING = 4
-#: Blocks of examples in the index, and examples that are compared in full once no others can be nearest.
-BLOCKS = 8
-FINALISTS = 150
+#: Examples in a block of the index, and blocks that every search compares.
+BLOCK = 256
+LEADING_BLOCKS = 8
+#: Words that a worker remembers.
+KEPT_WORDS = 200_000
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -78,24 +80,42 @@ def example_terms(examples: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     return {term: i for i, term in enumerate(table["term"].to_pylist())}, surplus**2
 
 
-def count_terms(text: str | None, place: dict[bytes, int]) -> list[int]:
+class Places(dict):
+    """The places of a word's terms, found once for every word and remembered for frequent ones."""
+
+    def __init__(self, place: dict[bytes, int]):
+        super().__init__()
+        self.place = place
+
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        found = tuple(self.place[form] for form in forms(word) if form in self.place)
+        if len(self) < KEPT_WORDS:
+            self[word] = found
+        return found
+
+
+@lru_cache(maxsize=1)
+def places(known: Broadcast) -> Places:
+    """One memory of words per worker."""
+    return Places(known.value)
+
+
+def count_terms(text: str | None, known: dict[bytes, tuple[int, ...]]) -> list[int]:
     """The places of the terms that a text holds, each followed by its occurrences."""
     found: dict[int, int] = {}
     for word, times in Counter(words(text)).items():
-        for form in forms(word):
-            at = place.get(form)
-            if at is not None:
-                found[at] = found.get(at, 0) + times
+        for at in known[word]:
+            found[at] = found.get(at, 0) + times
     return [x for pair in found.items() for x in pair]
 
 
 def document_frequencies(docs: DataFrame, place: Broadcast, terms: int) -> np.ndarray:
     """How many of the texts hold each term."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = place.value, np.zeros(terms, np.int64)
+        known, total = places(place), np.zeros(terms, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total[list({known[form] for word in set(words(text.as_py())) for form in forms(word) if form in known})] += 1
+                total[list(set().union(*map(known.__getitem__, set(words(text.as_py())))))] += 1
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"term": pa.array(held, pa.int64()), "n": pa.array(total[held], pa.int64())})
 
@@ -105,8 +125,17 @@ def document_frequencies(docs: DataFrame, place: Broadcast, terms: int) -> np.nd
     return frequency
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one after another."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 class BlockMaxIndex:
-    """Exact cosine search over vectors of examples, no longer than 1, given as (terms, weights)."""
+    """Exact cosine search over vectors of examples, no longer than 1, given as (terms, weights).
+
+    Postings lie in order of term and block. A cell, the postings of one term in one block, knows their
+    largest weight.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
         self.size = len(vectors)
@@ -117,16 +146,18 @@ class BlockMaxIndex:
 
     def arrange(self) -> None:
         """Build what searches need from the vectors, where the first search is made."""
-        terms, self.arranged = self.terms, True
-        self.begins = np.cumsum(self.sizes) - self.sizes
-        example = np.repeat(np.arange(self.size, dtype=np.int32), self.sizes)
-        self.width = -(-self.size // BLOCKS)
-        self.largest = np.zeros((terms, BLOCKS), np.float32)
-        np.maximum.at(self.largest, (self.term, example // max(self.width, 1)), self.own)
         order = np.argsort(self.term, kind="stable")
-        self.example, self.weight = example[order], self.own[order]
-        self.bounds = np.searchsorted(self.term[order], np.arange(terms + 1))
-        self.query = np.zeros(terms)
+        self.example = np.repeat(np.arange(self.size, dtype=np.int32), self.sizes)[order]
+        self.weight = self.own[order]
+        self.blocks = -(-self.size // BLOCK)
+        cell = self.term[order].astype(np.int64) * self.blocks + self.example // BLOCK
+        self.begins = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.lengths = np.diff(np.append(self.begins, len(cell)))
+        self.block = (cell[self.begins] % max(self.blocks, 1)).astype(np.int32)
+        self.largest = np.maximum.reduceat(self.weight, self.begins) if len(cell) else self.weight
+        self.cells = np.searchsorted(cell[self.begins], np.arange(self.terms + 1) * self.blocks)
+        self.term = self.own = None
+        self.arranged = True
 
     def __getstate__(self) -> tuple:
         """The vectors alone, packed, because every worker gets a copy."""
@@ -138,40 +169,33 @@ class BlockMaxIndex:
         self.arranged = False
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest similarity above zero, and the similarities, best first."""
+        """The ``k`` examples of highest similarity above zero, and the similarities, best first.
+
+        Blocks with the highest bounds are compared first; of the others only those
+        whose bound reaches the similarity found there.
+        """
         if not self.arranged:
             self.arrange()
-        reach = weights[:, None] * self.largest[terms]
-        order = np.argsort(-reach.max(axis=1), kind="stable")
-        terms, weights = terms[order], weights[order]
-        # What the terms from each one on can still add, by block; a little more for rounding.
-        rest = np.zeros((len(terms) + 1, BLOCKS))
-        rest[:-1] = np.cumsum(reach[order][::-1], axis=0)[::-1] * (1 + 1e-6)
-        scores, done, step = np.zeros(BLOCKS * self.width), 0, 16
-        while True:
-            for term, weight in zip(terms[done : done + step].tolist(), weights[done : done + step].tolist(), strict=True):
-                a, b = self.bounds[term], self.bounds[term + 1]
-                scores[self.example[a:b]] += weight * self.weight[a:b]
-            done, step = min(done + step, len(terms)), 2 * step
+        first = self.cells[terms]
+        counts = self.cells[terms + 1] - first
+        cells = _ranges(first, counts)
+        weight, block = np.repeat(weights, counts), self.block[cells]
+        bounds = np.bincount(block, weight * self.largest[cells], self.blocks) * (1 + 1e-6)  # a little more for rounding
+        scores, done, least = np.zeros(self.size), np.zeros(self.blocks, bool), 0.0
+        leading = np.argsort(-bounds, kind="stable")[:LEADING_BLOCKS]
+        for chosen in (np.isin(np.arange(self.blocks), leading), None):
+            chosen = chosen if chosen is not None else ~done & (bounds >= least) & (bounds > 0)
+            here = chosen[block]
+            lengths = self.lengths[cells[here]]
+            at = _ranges(self.begins[cells[here]], lengths)
+            scores += np.bincount(self.example[at], np.repeat(weight[here], lengths) * self.weight[at], self.size)
             if skip >= 0:
                 scores[skip] = 0
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-            could = scores.reshape(BLOCKS, -1) + rest[done][:, None]
-            near = np.flatnonzero((could >= least) & (could > 0))
-            near = near[(near < self.size) & (near != skip)]
-            if done == len(terms) or len(near) <= FINALISTS:
-                break
-        similarity = scores[near]
-        if done < len(terms) and len(near):
-            self.query[terms] = weights
-            sizes = self.sizes[near]
-            begins = np.cumsum(sizes) - sizes
-            at = np.arange(sizes.sum()) + np.repeat(self.begins[near] - begins, sizes)
-            similarity = np.bincount(np.repeat(np.arange(len(near)), sizes), self.query[self.term[at]] * self.own[at], len(near))
-            self.query[terms] = 0
-        top = np.lexsort((near, -similarity))[:k]
-        top = top[similarity[top] > 0]
-        return near[top], similarity[top]
+            done |= chosen
+            least = np.partition(scores, -k)[-k] if self.size > k else 0.0
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        top = near[np.lexsort((near, -scores[near]))[:k]]
+        return top, scores[top]
 
 
 def rising_rates(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +241,7 @@ class Scorer:
         weights = similarity / (0.1 + np.maximum(1 - similarity, 0))
         return float((weights * self.labels[ids]).sum() / weights.sum())
 
-    def own_votes(self, rows: list[dict], place: dict[bytes, int]) -> list[float | None]:
+    def own_votes(self, rows: list[dict], place: dict[bytes, tuple[int, ...]]) -> list[float | None]:
         """The vote of the other examples on each example; null for those without a telling term."""
         at = {x: i for i, x in enumerate(self.ids)}
         return [self.vote(*self.index.search(*self.vector(count_terms(r["text"], place)), NEIGHBOURS, skip=at[r["doc_id"]])) if r["doc_id"] in at else None for r in rows]
@@ -256,18 +280,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Colum
     known = spark.sparkContext.broadcast(place)
     idf = np.log((docs.count() + 1) / (document_frequencies(docs, known, len(place)) + 1)) + 1 if place else np.empty(0)
 
-    counts = batch_column(lambda rows: [count_terms(text, known.value) for text in rows], "array<int>", pa.list_(pa.int32()), F.col("text"))
+    counts = batch_column(lambda rows: [count_terms(text, places(known)) for text in rows], "array<int>", pa.list_(pa.int32()), F.col("text"))
     rows = texts.select("doc_id", "toxic", counts.alias("counts")).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")  # MAX_EXAMPLES rows at most
     vectors = [x.values.to_numpy() for x in rows["counts"]]
     shared = spark.sparkContext.broadcast(Scorer(vectors, rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_pylist(), idf, strength))
-    own = batch_column(lambda rows: shared.value.own_votes(rows, known.value), "double", pa.float64(), F.struct("doc_id", "text"))
+    own = batch_column(lambda rows: shared.value.own_votes(rows, places(known)), "double", pa.float64(), F.struct("doc_id", "text"))
     votes = texts.select("doc_id", "toxic", own.alias("vote")).dropDuplicates(["doc_id"]).toArrow().drop_null()
     steps, rates = rising_rates(votes["vote"].to_numpy(), votes["toxic"].to_numpy().astype(float))
 
     def find(texts: list) -> list[dict]:
         found: dict = {}
         for text in set(texts):
-            pairs = count_terms(text, known.value)
+            pairs = count_terms(text, places(known))
             x = shared.value.score(pairs, steps, rates)
             telling = set(x["terms"])
             names = sorted({form for word in set(words(text)) for form in forms(word) if known.value.get(form) in telling}) if telling else []
