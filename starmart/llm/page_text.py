@@ -9,6 +9,7 @@ threshold are kept whole.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -35,6 +36,7 @@ share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""
 LAYOUT_WORDS = frozenset("has hide no show with without".split())
 #: Elements that mark the main text; their lines count this much more.
 MAIN, MAIN_WEIGHT = frozenset(("article", "main")), 20.0
+COMMENT_END = re.compile(r"--!?>|\Z")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Weights of a line and its neighbours: a Gaussian of one line's width.
 KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
@@ -78,6 +80,15 @@ class LineParser(HTMLParser):
         self.tags, self.regions = 0, 0
         self.wrappers: set[int] = set()  # doubtful elements that are forms or hold a main heading
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Skip a comment as browsers do: one without an end takes up the rest of the page."""
+        return COMMENT_END.search(self.rawdata, i + 2).end()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>``, which means nothing in HTML whatever it says."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def place(self) -> Place:
         return self.open[-1][1] if self.open else Place()
 

@@ -33,3 +33,13 @@ def test_pipeline_filters_redacts_and_encodes(spark, tmp_path):
     result = corpus_pipeline.run(spark, folder)
     assert 50 < result.count() < unique.count()
     assert result.where("n_tokens = 0 or n_tokens * 4 <> octet_length(ids)").count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
+    texts = ["alpha beta gamma delta epsilon", "one two three four five six", "entirely other words stand here now"]
+    rows = [(3, texts[0]), (1, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0])]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"file://{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"file://{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2])], key=repr)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0

@@ -292,3 +292,17 @@ def test_different_texts_of_one_id_are_judged_apart(spark, doc_id, crowd):
     kept = {r["n_bytes"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(docs, crowd).collect()}
     # Either text may count as the first; the other one loses the passage and nothing else.
     assert (kept[len(long)], kept[len(short)]) in ((long, "xy"), (before + after, short))
+
+
+@pytest.mark.parametrize("markup", ["<![foo]>", "<![ x ]]>", "<![CDATA[ x ]]>", "<!-->", "<!--->", "<!-- x --!>", "<!x>", "<!DOCTYPE>", "<?x y?>", "</ >"])
+def test_odd_markup_is_skipped(markup):
+    # Made-up page with malformed declarations and comments inside its article.
+    words = "Some words of an article that go on for a while. " * 3
+    page = f"<html><body><nav><a>Home</a></nav><article><p>{words}</p>{markup}<p>{words}</p></article></body></html>"
+    assert page_text.main_text(page) == f"{words.strip()}\n\n{words.strip()}"
+
+
+def test_comment_without_end_hides_the_rest():
+    words = "Some words of an article that go on for a while. " * 3
+    assert page_text.main_text(f"<article><p>{words}</p><!-- x <p>{words}</p></article>") == words.strip()
+    assert page_text.main_text(f"<article><p>{words}</p></article><![") == words.strip()
