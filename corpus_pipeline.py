@@ -20,10 +20,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: that of the smallest id, a row without an id only if none has one.
+
+    Rows are told apart by where they are stored, since ids may be missing or repeat.
+    """
+    numbered = docs.withColumn("_stored_at", F.monotonically_increasing_id())
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_stored_at")
+    groups = simhash.near_duplicates(numbered.select(row.alias("doc_id"), "text"), shingle=3, distance=2)
+    later = groups.where("doc_id <> component_id").select("doc_id._stored_at")
+    return numbered.join(later, "_stored_at", "left_anti").select(*docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
