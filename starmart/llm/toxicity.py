@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ BEGINNING = 4
 #: Blocks of examples in the index, and examples that are compared in full once no others can be nearest.
 BLOCKS = 8
 FINALISTS = 150
+#: Terms added before a search first looks whether it may stop.
+FIRST_TERMS = 8
+#: More than the share by which sums in single precision can be off.
+ROUNDING = 1e-4
 #: Words that a worker remembers.
 KEPT_WORDS = 200_000
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -52,6 +56,11 @@ def forms(word: bytes) -> tuple[bytes, bytes]:
     return word, word[:BEGINNING] + b"*"
 
 
+def hashes(terms: Iterable[bytes]) -> np.ndarray:
+    """Terms as 64-bit numbers, which stand for them everywhere: a million terms share one with a chance of 1 in 10 million."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64).view(np.int64)
+
+
 def _held_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each batch's texts: how many hold each term, and how many of those are toxic."""
     for batch in batches:
@@ -63,60 +72,85 @@ def _held_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if label:
                 toxic.update(terms)
         yield pa.RecordBatch.from_pydict({
-            "term": pa.array(list(held), pa.binary()), "n": pa.array(list(held.values()), pa.int64()),
+            "term": pa.array(hashes(held), pa.int64()), "n": pa.array(list(held.values()), pa.int64()),
             "t": pa.array([toxic[x] for x in held], pa.int64())})
 
 
-def example_terms(examples: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
-    """The place of every term of the examples (``text``, ``toxic``), and how far toxic ones favour it, from 0 to 1."""
+def example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms of the examples (``text``, ``toxic``), and how far toxic ones favour each, from 0 to 1."""
     sums = examples.agg(F.count("*"), F.sum("toxic")).first()
     total, toxic = sums[0], sums[1] or 0
     if not 0 < toxic < total:
-        return {}, np.empty(0)
+        return np.empty(0, np.int64), np.empty(0)
     share_package(examples.sparkSession)
-    held = examples.select("text", "toxic").mapInArrow(_held_terms, "term binary, n long, t long")
+    held = examples.select("text", "toxic").mapInArrow(_held_terms, "term long, n long, t long")
     table = held.groupBy("term").agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow().sort_by("term")
     n, t = table["n"].to_numpy(), table["t"].to_numpy()
     surplus = np.maximum(t - n * (toxic / total), 0) / (n + PRIOR_EXAMPLES) / (1 - toxic / total)
-    return {term: i for i, term in enumerate(table["term"].to_pylist())}, surplus**2
-
-
-class Places(dict):
-    """The places of a word's terms, found once for every word and remembered for frequent ones."""
-
-    def __init__(self, place: dict[bytes, int]):
-        super().__init__()
-        self.place = place
+    return table["term"].to_numpy(), surplus**2
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
-        found = tuple(self.place[form] for form in forms(word) if form in self.place)
-        if len(self) < KEPT_WORDS:
-            self[word] = found
-        return found
 
+class Vectors:
+    """Turns texts into vectors over known terms; a term's place is that of its hash in sorted order.
 
-@lru_cache(maxsize=1)
-def places(known: Broadcast) -> Places:
-    """One memory of words per worker."""
-    return Places(known.value)
+    Words looked up before are remembered, each with the places of both its forms in one number.
+    """
 
+    def __init__(self, terms: np.ndarray, strength: np.ndarray, idf: np.ndarray):
+        self.terms, self.strength, self.idf = terms, strength.astype(np.float32), idf.astype(np.float32)
+        self.known: dict[bytes, int] = {}
+
+    def __reduce__(self) -> tuple:
+        return Vectors, (self.terms, self.strength, self.idf)
+
+    def _places(self, terms: Iterable[bytes]) -> np.ndarray:
+        """Places counted from 1, and 0 for unknown terms."""
+        wanted = hashes(terms)
+        at = np.minimum(np.searchsorted(self.terms, wanted), len(self.terms) - 1)
+        return np.where(self.terms[at] == wanted, at + 1, 0)
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the terms that a text holds, and their occurrences."""
+        found = words(text)
+        if not found or not len(self.terms):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        unseen = list(set(found).difference(self.known))
+        if unseen:
+            whole, beginning = (self._places(x) for x in zip(*map(forms, unseen), strict=True))
+            self.known.update(zip(unseen, (whole | beginning << 32).tolist(), strict=True))
+        both = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        places, times = np.unique(np.concatenate([both & 0xFFFFFFFF, both >> 32]), return_counts=True)
+        known = int(places[0] == 0)
+        return places[known:] - 1, times[known:]
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The terms that can match and their weights, as parts of a text's whole length."""
+        terms, times = self.count(text)
+        plain = (1 + np.log(times)) * self.idf[terms]
+        weights = plain * self.strength[terms]
+        telling = weights > 0
+        length = np.sqrt(weights @ weights + PLAIN_SHARE**2 * (plain @ plain))
+        return terms[telling].astype(np.int32), (weights[telling] / length).astype(np.float32)
 
-def count_terms(text: str | None, known: dict[bytes, tuple[int, ...]]) -> list[int]:
-    """The places of the terms that a text holds, each followed by its occurrences."""
-    found: dict[int, int] = {}
-    for word, times in Counter(words(text)).items():
-        for at in known[word]:
-            found[at] = found.get(at, 0) + times
-    return [x for pair in found.items() for x in pair]
+    def telling(self, text: str | None, terms: np.ndarray) -> list[str]:
+        """Those of a text's ``terms`` that toxic examples favour most, in writing."""
+        # A strength of a quarter is half of the way from average to always toxic.
+        strong = terms[self.strength[terms] >= 0.25]
+        if not len(strong):
+            return []
+        held = sorted({form for word in set(words(text)) for form in forms(word)})
+        return [held[i].decode("utf-8", "replace") for i in np.flatnonzero(np.isin(self._places(held), strong + 1))]
 
 
-def document_frequencies(docs: DataFrame, place: Broadcast, terms: int) -> np.ndarray:
+def document_frequencies(docs: DataFrame, vectors: Broadcast, terms: int) -> np.ndarray:
     """How many of the texts hold each term."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = places(place), np.zeros(terms, np.int64)
+        total = np.zeros(terms, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total[list(set().union(*map(known.__getitem__, set(words(text.as_py())))))] += 1
+                total[vectors.value.count(text.as_py())[0]] += 1
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"term": pa.array(held, pa.int64()), "n": pa.array(total[held], pa.int64())})
 
@@ -149,6 +183,12 @@ class BlockMaxIndex:
         self.bounds = np.searchsorted(self.term[order], np.arange(terms + 1))
         self.query = np.zeros(terms)
 
+    def vector(self, example: int) -> tuple[np.ndarray, np.ndarray]:
+        if not self.arranged:
+            self.arrange()
+        part = slice(self.begins[example], self.begins[example] + self.sizes[example])
+        return self.term[part], self.own[part]
+
     def __getstate__(self) -> tuple:
         """The vectors alone, packed, because every worker gets a copy."""
         return self.size, self.sizes, zlib.compress(self.term.tobytes(), 1), zlib.compress(self.own.tobytes(), 1), self.terms
@@ -164,32 +204,33 @@ class BlockMaxIndex:
             self.arrange()
         reach = weights[:, None] * self.largest[terms]
         order = np.argsort(-reach.max(axis=1), kind="stable")
-        terms, weights = terms[order], weights[order]
-        # What the terms from each one on can still add, by block; a little more for rounding.
-        rest = np.zeros((len(terms) + 1, BLOCKS))
-        rest[:-1] = np.cumsum(reach[order][::-1], axis=0)[::-1] * (1 + 1e-6)
-        scores, done, step = np.zeros(BLOCKS * self.width), 0, 16
+        terms, weights = terms[order], weights[order].astype(np.float32)
+        # What the terms from each one on can still add, by block.
+        rest = np.zeros((len(terms) + 1, BLOCKS), np.float32)
+        rest[:-1] = np.cumsum(reach[order][::-1], axis=0)[::-1]
+        scores, done, step = np.zeros(BLOCKS * self.width, np.float32), 0, FIRST_TERMS
         while True:
-            for term, weight in zip(terms[done : done + step].tolist(), weights[done : done + step].tolist(), strict=True):
+            for term, weight in zip(terms[done : done + step], weights[done : done + step], strict=True):
                 a, b = self.bounds[term], self.bounds[term + 1]
                 scores[self.example[a:b]] += weight * self.weight[a:b]
             done, step = min(done + step, len(terms)), 2 * step
             if skip >= 0:
                 scores[skip] = 0
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-            could = scores.reshape(BLOCKS, -1) + rest[done][:, None]
-            near = np.flatnonzero((could >= least) & (could > 0))
-            near = near[(near < self.size) & (near != skip)]
+            above = scores[scores > 0]
+            least = np.partition(above, -k)[-k] if len(above) > k else 0.0
+            # What an example of each block needs to have by now.
+            needed = np.maximum(least * (1 - ROUNDING) - rest[done] * (1 + ROUNDING), 0)
+            near = np.flatnonzero(scores.reshape(BLOCKS, -1) >= needed[:, None])
             if done == len(terms) or len(near) <= FINALISTS:
                 break
-        similarity = scores[near]
-        if done < len(terms) and len(near):
-            self.query[terms] = weights
-            sizes = self.sizes[near]
-            begins = np.cumsum(sizes) - sizes
-            at = np.arange(sizes.sum()) + np.repeat(self.begins[near] - begins, sizes)
-            similarity = np.bincount(np.repeat(np.arange(len(near)), sizes), self.query[self.term[at]] * self.own[at], len(near))
-            self.query[terms] = 0
+        near = near[(near < self.size) & (near != skip)]
+        if done == len(terms):
+            near = near[scores[near] > 0]
+        self.query[terms] = weights
+        sizes = self.sizes[near]
+        at = np.arange(sizes.sum()) + np.repeat(self.begins[near] - (np.cumsum(sizes) - sizes), sizes)
+        similarity = np.bincount(np.repeat(np.arange(len(near)), sizes), self.query[self.term[at]] * self.own[at], len(near))
+        self.query[terms] = 0
         top = np.lexsort((near, -similarity))[:k]
         top = top[similarity[top] > 0]
         return near[top], similarity[top]
@@ -210,47 +251,35 @@ def rising_rates(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.
 
 
 class Scorer:
-    """Scores term counts by distance-weighted votes of the nearest examples."""
+    """Scores vectors by distance-weighted votes of the nearest examples."""
 
-    def __init__(self, examples: list[np.ndarray], labels: np.ndarray, ids: list[int], idf: np.ndarray, strength: np.ndarray):
-        self.idf, self.strength = idf.astype(np.float32), strength.astype(np.float32)
-        vectors = [(t.astype(np.int32), w.astype(np.float32)) for t, w in map(self.vector, examples)]
-        filled = np.array([len(t) > 0 for t, _ in vectors], bool)
+    def __init__(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, terms: int):
+        filled = np.array([len(t) > 0 for t, _ in examples], bool)
         # Examples with the same leading term share blocks, which keeps the bounds tight.
-        order = sorted(np.flatnonzero(filled).tolist(), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), ids[i]))
-        self.ids, self.labels = [ids[i] for i in order], labels[order]
-        self.index = BlockMaxIndex([vectors[i] for i in order], len(idf))
+        leading = np.array([t[np.argmax(w)] if len(t) else -1 for t, w in examples], np.int64)
+        order = np.lexsort((ids, leading))[np.count_nonzero(~filled):]
+        self.ids, self.labels = ids[order], labels[order]
+        self.index = BlockMaxIndex([examples[i] for i in order], terms)
         without = labels[~filled]
         self.plain_rate = float((without.sum() + labels.mean()) / (len(without) + 1)) if len(labels) else 0.0
 
-    def vector(self, pairs: list[int] | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The terms that can match and their weights, as parts of a text's whole length."""
-        pairs = np.asarray(pairs, np.int64)
-        terms = pairs[::2]
-        plain = (1 + np.log(pairs[1::2])) * self.idf[terms]
-        weights = plain * self.strength[terms]
-        telling = weights > 0
-        return terms[telling], weights[telling] / np.sqrt((weights**2).sum() + ((PLAIN_SHARE * plain) ** 2).sum())
-
-    def vote(self, ids: np.ndarray, similarity: np.ndarray) -> float:
-        if not len(ids):
+    def vote(self, near: np.ndarray, similarity: np.ndarray) -> float:
+        if not len(near):
             return 0.0
         weights = similarity / (0.1 + np.maximum(1 - similarity, 0))
-        return float((weights * self.labels[ids]).sum() / weights.sum())
+        return float((weights * self.labels[near]).sum() / weights.sum())
 
-    def own_votes(self, rows: list[dict], place: dict[bytes, tuple[int, ...]]) -> list[float | None]:
-        """The vote of the other examples on each example; null for those without a telling term."""
-        at = {x: i for i, x in enumerate(self.ids)}
-        return [self.vote(*self.index.search(*self.vector(count_terms(r["text"], place)), NEIGHBOURS, skip=at[r["doc_id"]])) if r["doc_id"] in at else None for r in rows]
+    def own_vote(self, example: int) -> float:
+        """The vote of the other examples on one of them."""
+        return self.vote(*self.index.search(*self.index.vector(example), NEIGHBOURS, skip=example))
 
-    def score(self, pairs: list[int], steps: np.ndarray, rates: np.ndarray) -> dict:
-        terms, weights = self.vector(pairs)
+    def score(self, terms: np.ndarray, weights: np.ndarray, steps: np.ndarray, rates: np.ndarray) -> tuple[float, list[int]]:
+        """The probability that a text is toxic, and the ids of its nearest examples."""
         if not len(terms) or not self.index.size:
-            return {"score": self.plain_rate, "examples": [], "terms": []}
+            return self.plain_rate, []
         near, similarity = self.index.search(terms, weights, NEIGHBOURS)
         at = max(int(np.searchsorted(steps, self.vote(near, similarity), "right")) - 1, 0)
-        # A strength of a quarter is half of the way from average to always toxic.
-        return {"score": float(rates[at]), "examples": [self.ids[i] for i in near], "terms": terms[self.strength[terms] >= 0.25].tolist()}
+        return float(rates[at]), self.ids[near].tolist()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
@@ -273,26 +302,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Colum
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), ["doc_id", "hash"])
     texts = materialize(texts, "toxicity-texts")
     # Copies of one text would make its chance words look telling.
-    place, strength = example_terms(texts.join(F.broadcast(chosen.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))), ["doc_id", "hash"], "left_semi"))
-    known = spark.sparkContext.broadcast(place)
-    idf = np.log((docs.count() + 1) / (document_frequencies(docs, known, len(place)) + 1)) + 1 if place else np.empty(0)
-
-    counts = batch_column(lambda rows: [count_terms(text, places(known)) for text in rows], "array<int>", pa.list_(pa.int32()), F.col("text"))
-    rows = texts.select("doc_id", "toxic", counts.alias("counts")).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")  # MAX_EXAMPLES rows at most
-    vectors = [x.values.to_numpy() for x in rows["counts"]]
-    shared = spark.sparkContext.broadcast(Scorer(vectors, rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_pylist(), idf, strength))
-    own = batch_column(lambda rows: shared.value.own_votes(rows, places(known)), "double", pa.float64(), F.struct("doc_id", "text"))
-    votes = texts.select("doc_id", "toxic", own.alias("vote")).dropDuplicates(["doc_id"]).toArrow().drop_null()
-    steps, rates = rising_rates(votes["vote"].to_numpy(), votes["toxic"].to_numpy().astype(float))
+    terms, strength = example_terms(texts.join(F.broadcast(chosen.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))), ["doc_id", "hash"], "left_semi"))
+    idf = np.ones(len(terms))
+    if len(terms):
+        held = document_frequencies(docs, spark.sparkContext.broadcast(Vectors(terms, strength, idf)), len(terms))
+        idf = np.log((docs.count() + 1) / (held + 1)) + 1
+    vectors = spark.sparkContext.broadcast(Vectors(terms, strength, idf))
+
+    def weigh(texts: list) -> list[dict]:
+        return [dict(zip(("terms", "weights"), vectors.value.vector(text), strict=True)) for text in texts]
+
+    kind = pa.struct([("terms", pa.list_(pa.int32())), ("weights", pa.list_(pa.float32()))])
+    made = batch_column(weigh, "struct<terms:array<int>,weights:array<float>>", kind, F.col("text"))
+    rows = texts.select("doc_id", "toxic", made.alias("made")).dropDuplicates(["doc_id"]).select("doc_id", "toxic", "made.*").toArrow()  # MAX_EXAMPLES rows at most
+    examples = [(t.values.to_numpy(), w.values.to_numpy()) for t, w in zip(rows["terms"], rows["weights"], strict=True)]
+    scorer = Scorer(examples, rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy(), len(terms))
+    labels_in_order = scorer.labels
+    shared = spark.sparkContext.broadcast(scorer)
+    del rows, examples, scorer
+    own = batch_column(lambda places: [shared.value.own_vote(x) for x in places], "double", pa.float64(), F.col("id"))
+    votes = spark.range(len(labels_in_order)).select("id", own.alias("vote")).toArrow()
+    steps, rates = rising_rates(votes["vote"].to_numpy(), labels_in_order[votes["id"].to_numpy()])
 
     def find(texts: list) -> list[dict]:
         found: dict = {}
         for text in set(texts):
-            pairs = count_terms(text, places(known))
-            x = shared.value.score(pairs, steps, rates)
-            telling = set(x["terms"])
-            names = sorted({form for word in set(words(text)) for form in forms(word) if known.value.get(form) in telling}) if telling else []
-            found[text] = x | {"terms": [name.decode("utf-8", "replace") for name in names]}
+            vector = vectors.value.vector(text)
+            score, near = shared.value.score(*vector, steps, rates)
+            found[text] = {"score": score, "examples": near, "terms": vectors.value.telling(text, vector[0])}
         return [found[text] for text in texts]
 
     kind = pa.struct([("score", pa.float64()), ("examples", pa.list_(pa.int64())), ("terms", pa.list_(pa.string()))])
