@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.versions import latest_versions
-from starmart.plans import audits, companies, constrained, history, incremental, regions, reports, star_merge
+from starmart.plans import audits, companies, constrained, history, incremental, lags, regions, reports, star_merge
 from starmart.plans import bronze as bronze_plan
 from starmart.plans import feed as feed_plan
 from starmart.plans import mart as mart_plan
 from starmart.plans import refresh as refresh_plan
 from starmart.plans import silver as silver_plan
 from starmart.plans import star
-from starmart.schema import BRONZE_SCHEMA, MART_SCHEMA
+from starmart.schema import BRONZE_SCHEMA, EVENT_SCHEMA, MART_SCHEMA
 from starmart.session import materialize, scratch_path, warehouse_root
 from starmart.sources.catalog import Warehouse, find_table
-from starmart.sources.files import export_csv, read_csv
+from starmart.sources.files import csv_scan, export_csv, read_csv
 from starmart.sources.tables import EVENTS, FEED_LINES, LOOKUP, read_source, spread
 
 log = logging.getLogger(__name__)
@@ -217,6 +217,11 @@ def top_industries_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_industries_per_quarter(mart_rows(spark, folder))
 
 
+def sector_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each sector's layoffs in the focus country follow the rest of the world's, from the stored mart."""
+    return lags.sector_lag_correlation(comparison_mart(spark, folder))
+
+
 def focus_country_mart(spark: SparkSession, folder: str, focus: str = mart_plan.FOCUS_COUNTRY) -> DataFrame:
     return mart_plan.comparison_mart(silver_rows(spark, folder), focus)
 
@@ -513,6 +518,19 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return result.report(spark)
 
 
+def refresh_from_csv(spark: SparkSession, events_csv: str, lookup_csv: str, root: str | None = None) -> DataFrame:
+    """Full refresh from two headed CSV files, the event snapshot and the city lookup; returns the stored bronze table.
+
+    Fields that are empty or spell a missing value are null. Columns are found by name.
+    """
+    wh = warehouse(spark, root)
+    result = refresh_plan.refresh_warehouse(csv_scan(spark, events_csv, EVENT_SCHEMA), csv_scan(spark, lookup_csv), wh)
+    if result.errors:
+        raise RuntimeError(f"refresh failed: {'; '.join(result.errors)}")
+    log.info("checks with failures: %s", dict(result.failed_checks))
+    return wh.table(*refresh_plan.BRONZE)
+
+
 def rerun_after_failed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a refresh partway through the gold tables, run it again, and return bronze."""
     wh = warehouse(spark)
@@ -542,6 +560,31 @@ def export_mart(spark: SparkSession, path: str, namespaces: tuple[str, ...] = ("
     return read_csv(spark, path, MART_SCHEMA)
 
 
+def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse from the folder, then hand it to the dashboard: the manifest of both exports."""
+    refresh_warehouse(spark, folder)
+    return export_dashboard(spark, scratch_path(spark, "dashboard"))
+
+
+def export_dashboard(spark: SparkSession, path: str, namespaces: tuple[str, ...] = ("gold", "public_gold")) -> DataFrame:
+    """Write the stored mart and the map extract as headed CSV folders below ``path``; returns a manifest of the written files.
+
+    Nothing is built anew. Fails with a build-it-first message, writing nothing, when a table is absent.
+    """
+    def stored(table: tuple[str, str]) -> DataFrame:
+        return spark.table(find_table(spark, table[1], namespaces))
+
+    parts = [stored(t) for t in (refresh_plan.FACT, refresh_plan.DIM_COMPANY, refresh_plan.DIM_INDUSTRY, refresh_plan.DIM_LOCATION, refresh_plan.DIM_DATE)]
+    exports = [("comparison_mart", stored(refresh_plan.MART), "total_layoffs"), ("map_extract", star.map_extract(*parts), "total_laid_off")]
+    written = []
+    for name, rows, headcount in exports:
+        export_csv(rows, f"{path}/{name}")
+        total = F.coalesce(F.sum(headcount), F.lit(0)).cast("decimal(28,4)").alias("total_layoffs")
+        written.append(read_csv(spark, f"{path}/{name}", rows.schema).agg(F.count(F.lit(1)).alias("row_count"), total)
+                       .select(F.lit(name).alias("export_name"), "row_count", "total_layoffs"))
+    return written[0].union(written[1])
+
+
 def constrained_star(spark: SparkSession, folder: str) -> DataFrame:
     """Load the standalone star with declared lengths and keys; rows loaded and set aside per table."""
     return constrained.load_constrained_star(bronze_rows(spark, folder), warehouse(spark))

@@ -46,6 +46,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "null", "NULL", "<NA>", "#N/A")
 
 
+_ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+
+
 def _typed(name: str, data_type: T.DataType) -> F.Column:
     text = F.col(name)
     if isinstance(data_type, (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.DecimalType)):
@@ -53,7 +56,8 @@ def _typed(name: str, data_type: T.DataType) -> F.Column:
     if isinstance(data_type, T.DateType):
         return parse_event_date(text).alias(name)
     if isinstance(data_type, T.TimestampNTZType):
-        return parse_timestamp(text).alias(name)
+        exact = F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast(data_type))  # as Spark and others write them
+        return F.coalesce(parse_timestamp(text), exact).alias(name)
     if isinstance(data_type, T.StringType):
         return text
     return text.try_cast(data_type).alias(name)
