@@ -211,6 +211,32 @@ def test_block_max_search_equals_comparing_all_examples():
         assert np.allclose(similarity, np.sort(dense @ query)[::-1][:10]) and np.allclose(dense[ids] @ query, similarity)
 
 
+def test_votes_equal_those_of_plain_cosines():
+    rng = random.Random(3)
+    known = ["word%s" % "".join(rng.choices("abcdefgh", k=3)) for _ in range(120)] + ["été", "x"]
+    forms = sorted({f for w in known for f in toxicity.forms(w.encode())}, key=lambda f: int(toxicity.hashes([f])[0]))
+    strength = dict(zip(forms, [rng.choice([0, 0.1, 0.5, 1]) for _ in forms], strict=True))
+    idf = dict(zip(forms, [1 + 5 * rng.random() for _ in forms], strict=True))
+    vectors = toxicity.Vectors(toxicity.hashes(forms), np.array(list(strength.values())), np.array(list(idf.values())))
+
+    def plain(text):
+        held = [f for w in toxicity.words(text) for f in toxicity.forms(w) if f in idf]
+        whole = {f: (1 + np.log(held.count(f))) * idf[f] for f in held}
+        length = np.sqrt(sum((w * strength[f]) ** 2 + (toxicity.PLAIN_SHARE * w) ** 2 for f, w in whole.items()))
+        return {f: w * strength[f] / length for f, w in whole.items()}
+
+    texts = [" ".join(rng.choices([*known, "unknown", "É."], k=rng.randint(1, 60))) for _ in range(300)]
+    labels = np.array([rng.randint(0, 1) for _ in texts], float)
+    scorer = toxicity.Scorer([vectors.vector(t) for t in texts], labels, np.arange(len(texts)), len(forms))
+    examples = [plain(t) for t in texts]
+    for text in [*texts[::10], None, "", "unknown", "word " * 5000 + known[0]]:
+        mine, (near, similarity) = plain(text), scorer.index.search(*vectors.vector(text), toxicity.NEIGHBOURS)
+        cosines = np.array([sum(w * other.get(f, 0) for f, w in mine.items()) for other in examples])
+        best = np.sort(cosines)[::-1][: toxicity.NEIGHBOURS]
+        assert np.allclose(similarity, best[best > 0], atol=1e-5)
+        assert np.allclose(cosines[scorer.ids[near]], similarity, atol=1e-5)
+
+
 def test_mixing_meets_targets_and_handles_odd_rows(spark):
     rng = random.Random(7)
     rows = [(i, "w " * rng.randint(5, 60), "big" if i % 3 else rng.choice("abc"), rng.choice(["en", "en", "de", None]), "x") for i in range(3000)]
