@@ -43,10 +43,22 @@ def test_collocations_equal_counting_everything(spark, monkeypatch):
     want = plain_collocations(rows, 30, 4, 40)
     assert len(want) > 30
     assert sorted(map(tuple, phrases.collocations(docs, 30, 4, 40).collect())) == want
-    monkeypatch.setattr(phrases, "BLOCK_PHRASES", 40)  # several tries in every round
+    monkeypatch.setattr(phrases, "BLOCK_PHRASES", 40)  # too many for a trie in some rounds
     assert sorted(map(tuple, phrases.collocations(docs, 30, 4, 40).collect())) == want
 
 
+def test_many_phrases_never_pass_through_the_driver(spark, monkeypatch):
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+
+    def refuse(*_):
+        raise AssertionError("phrases were collected")
+
+    monkeypatch.setattr(phrases, "BLOCK_PHRASES", 1)
+    monkeypatch.setattr(phrases, "PhraseTrie", refuse)
+    assert sorted(map(tuple, phrases.collocations(docs, 30, 4, 40).collect())) == plain_collocations(rows, 30, 4, 40)
+
+
 def test_collocations_of_nothing(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert phrases.collocations(docs).collect() == []
