@@ -43,5 +43,6 @@ def regional_hubs(bronze: DataFrame, radius_km: float = 100) -> DataFrame:
     held = places.select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "events", "total_layoffs",
                          *[c.alias(n) for c, n in zip(cube, "xyz", strict=True)])
     distance = _distance_km(*[F.col(c).cast("double") for c in ("latitude", "longitude", "_lat", "_lon")])
-    return around.join(held, ["x", "y", "z"]).where(distance <= radius_km + ROUNDING_KM).groupBy("latitude", "longitude").agg(
+    # Each place is there 27 times, which size estimates from the stored places miss; so neither side may be sent to all workers.
+    return around.join(held.hint("merge"), ["x", "y", "z"]).where(distance <= radius_km + ROUNDING_KM).groupBy("latitude", "longitude").agg(
         F.sum("events").alias("events"), F.sum("total_layoffs").cast("decimal(28,4)").alias("total_layoffs"))

@@ -215,3 +215,4 @@ def test_regional_hubs_equal_comparing_all_places(spark, radius):
     got = regions.regional_hubs(bronze, radius)
     assert {(float(r[0]), float(r[1])): (r[2], float(r[3])) for r in got.collect()} == want
     assert "CartesianProduct" not in got._jdf.queryExecution().toString() and "NestedLoop" not in got._jdf.queryExecution().toString()
+    assert "Broadcast" not in got._jdf.queryExecution().toString()
