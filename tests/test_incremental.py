@@ -107,6 +107,15 @@ def test_rebuilding_the_stored_mart_replaces_all_quarters(spark, sf_small):
     assert rows_of(incremental.build_stored_mart(wh, recent).select(*want.columns)) == rows_of(want)
 
 
+def test_rows_of_the_stored_mart_can_be_read_after_it_changed(spark, sf_small):
+    wh = _warehouse(spark, "mart_held")
+    rows = jobs.silver_rows(spark, sf_small)
+    stored = incremental.build_stored_mart(wh, rows).drop("year", "quarter")
+    files, want = stored.inputFiles(), rows_of(stored)
+    incremental.build_stored_mart(wh, rows.where("country is not null"))
+    assert rows_of(spark.read.parquet(*files)) == want  # as a reader does who had listed them before
+
+
 def test_loading_events_forgets_applied_files(spark, sf_small):
     first, again = (rows_of(jobs.feed_upsert_events(spark, sf_small)) for _ in range(2))
     assert first == again == rows_of(jobs.merged_events(spark, sf_small))
