@@ -20,13 +20,19 @@ from starmart.plans.feed import parse_feed, quarantine
 from starmart.schema import FEED_LINE_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+#: Size of the landing files of one batch. Each batch has a fixed cost, so their number should follow the data, not the files.
+BATCH_BYTES = 1 << 30
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
-    """The landing folder as a stream of delivered lines, oldest files first."""
+def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream of delivered lines, oldest files first.
+
+    A batch takes ``BATCH_BYTES`` of files, however many these are, or ``files_per_batch`` if given.
+    """
+    bound = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(FEED_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*bound)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
