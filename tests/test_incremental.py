@@ -34,6 +34,20 @@ def test_apply_feed_files_skips_applied_files(spark, sf_small):
     assert rows_of(wh.table(*incremental.QUARANTINE_TABLE)) == rows_of(feed.quarantine(lines))
 
 
+def test_large_delivery_joins_the_event_table_once(spark, sf_small, monkeypatch):
+    wh, plans = _warehouse(spark, "feed_once"), []
+    publish = wh.publish
+
+    def noted(df, *table, **options):
+        if table == incremental.EVENTS_TABLE:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return publish(df, *table, **options)
+
+    monkeypatch.setattr(wh, "publish", noted)
+    incremental.apply_feed_files(wh, jobs.events(spark, sf_small), jobs.feed_lines(spark, sf_small))
+    assert len(plans) == 2 and "Join" not in plans[1]  # the snapshot, then what the files made of it
+
+
 def test_company_keys_persist(spark, sf_small):
     wh = _warehouse(spark, "keys")
     lk = jobs.lookup(spark, sf_small)
