@@ -63,6 +63,14 @@ def test_null_safe_skew_aware_join_matches_nulls(spark):
     assert rows_of(split) == rows_of(plain)
 
 
+def test_hot_keys_are_counted_from_cheaper_rows(spark):
+    # Made-up rows: a third of them share one key.
+    keys = spark.range(300).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("city"))
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), ("8", 4)], "r_city string, place int")
+    got = skew_aware_left_join(keys, right, ["city"], ["r_city"], max_broadcast_rows=1, hot_key_rows=50, keys_from=keys.select("city"))
+    assert rows_of(got) == rows_of(keys.join(right, F.col("city") == F.col("r_city"), "left"))
+
+
 def test_bronze_is_the_same_when_the_lookup_exceeds_the_broadcast_bound(spark, sf_small, monkeypatch):
     from starmart import jobs
     from starmart.operators import joins

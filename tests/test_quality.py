@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators.keys import dense_key, extend_keys
-from starmart.plans import audits
+from starmart.plans import audits, star
 from tests.conftest import rows_of
 
 
@@ -84,8 +84,6 @@ def test_unordered_dense_key_numbers_rows_where_they_lie(spark, built):
 
 
 def test_fact_ids_follow_source_positions_under_any_partitioning(spark, built):
-    from starmart.plans import star
-
     a = rows_of(star.fact_layoffs(built.silver, built.company, built.industry, built.location, built.date,
                                   num_partitions=3, silver_is_stored=True))
     b = rows_of(star.fact_layoffs(built.silver, built.company, built.industry, built.location, built.date,
@@ -94,6 +92,13 @@ def test_fact_ids_follow_source_positions_under_any_partitioning(spark, built):
     assert a == b == c
 
 
+def test_fact_ids_run_on_over_blocks_of_rows_without_a_staged_copy(spark, built, monkeypatch):
+    monkeypatch.setattr(star, "NUMBERED_ROWS", 7, raising=False)
+    fact = star.fact_layoffs(built.silver, built.company, built.industry, built.location, built.date, num_partitions=3, silver_is_stored=True)
+    assert set(built.silver.inputFiles()) <= set(fact.inputFiles())
+    assert rows_of(fact) == rows_of(built.fact)
+
+
 def test_extend_keys_numbers_new_members_after_the_largest(spark):
     # Made-up members.
     old = spark.createDataFrame([(1, "b"), (2, "d")], "id long, name string")
