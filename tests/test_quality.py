@@ -99,6 +99,14 @@ def test_fact_ids_run_on_over_blocks_of_rows_without_a_staged_copy(spark, built,
     assert rows_of(fact) == rows_of(built.fact)
 
 
+def test_members_to_be_keyed_are_computed_once(spark):
+    # Made-up members, which come from no file.
+    members = spark.range(50).select((F.col("id") % 9).alias("a")).distinct()
+    keyed = dense_key(members, "k", order_by=["a"])
+    assert keyed.inputFiles()
+    assert sorted(tuple(r) for r in keyed.collect()) == [(i + 1, i) for i in range(9)]
+
+
 def test_extend_keys_numbers_new_members_after_the_largest(spark):
     # Made-up members.
     old = spark.createDataFrame([(1, "b"), (2, "d")], "id long, name string")
