@@ -131,7 +131,7 @@ def load_constrained_star(bronze: DataFrame, warehouse: Warehouse, layer: str =
         rejects.append(_rejected(name, checked.where("_rule is not null"), F.col("_rule")))
         rejects += load({name: (dense_key(checked.where("_rule is null").drop("_rule"), key, order_by=order), key)}, warehouse, layer)
     stored = [warehouse.table(layer, name) for name in ("dim_company", "dim_industry", "dim_location", "dim_date")]
-    fact = star.fact_layoffs(silver_plan.silver(silver), *stored)
+    fact = materialize(star.fact_layoffs(silver_plan.silver(silver), *stored, silver_is_stored=True), "facts")  # every key constraint reads it
     rejects += load({"fact_layoffs": (fact, "fact_id")}, warehouse, layer)
     warehouse.publish(reduce(DataFrame.union, rejects), layer, "rejected_rows", count=False)
 
