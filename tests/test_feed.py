@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.functions import parse_event_date
 from starmart.plans import feed
 from starmart.schema import EVENT_COLUMNS, FEED_LINE_SCHEMA
 from tests.conftest import normalize, rows_of
@@ -185,3 +186,10 @@ def test_file_without_source_column(spark):
     assert len(parsed) == 1 and parsed[0]["Source"] is None and parsed[0]["event_no"] == 77
     drift = feed.header_drift(df).collect()[0]
     assert drift["missing_columns"] == ["Source"] and drift["unknown_columns"] == [] and not drift["reordered"]
+
+
+def test_dates_are_read_only_when_nothing_else_is_there(spark):
+    # Made-up texts; a plain cast would accept the line break and the space.
+    texts = {"2024-02-29": "2024-02-29", "0000-01-01": "0000-01-01", "2023-02-31": None, "2023-01-01\n": None, "2023-01-01 ": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_event_date("text").cast("string").alias("day"))
+    assert {r["text"]: r["day"] for r in rows.collect()} == texts
