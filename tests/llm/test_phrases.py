@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count
 
 from starmart.llm import phrases
 
@@ -31,7 +32,7 @@ def plain_collocations(rows, least, longest, top):
 
 def made_up_rows():
     rng = random.Random(2)
-    words = ["a", "B", "été", "the", "of", "x1", "ß", " q", "zz", "%%"]
+    words = ["a", "B", "été", "the", "of", "x1", "ß", "\u00a0q", "zz", "%%"]
     gaps = ["  ", " ", "\t", " ", " ", ". ", ",", "\n", " "]
     rows = [(rng.choice(["en", "de", None, "und"]), "".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randint(0, 60)))) for _ in range(400)]
     return rows + [(None, None), ("en", ""), ("en", "the of the of " * 3000)]
@@ -76,3 +77,13 @@ def test_trie_finds_its_phrases_only():
     at, found = trie.walk(numbers, phrases.np.full(len(text), trie.roots["y"]))
     assert dict(zip(at.tolist(), found.tolist(), strict=True)) == {
         i: place["y", a, b] for i, (a, b) in enumerate(zip(text, text[1:], strict=False)) if ("y", a, b) in place}
+
+
+def test_words_of_many_texts_are_numbered_at_once():
+    numbers = defaultdict(count(1).__next__, {b".": 0})
+    texts = [None, "", "One two,, ONE", ". \t.", " é\u00a0\x1c  two\n", "two"]
+    words, owners = phrases.tokens([x and x.encode() for x in texts], numbers)
+    names = {n: w.decode() for w, n in numbers.items()}
+    assert [names[w] for w in words.tolist()] == ["one", "two", ".", "one", ".", "é\u00a0\x1c", "two", ".", "two", "."]
+    assert owners.tolist() == [2] * 5 + [4] * 3 + [5] * 2
+    assert [len(x) for x in phrases.tokens([None, "?!".encode()], numbers)] == [0, 0]
