@@ -237,6 +237,20 @@ def test_votes_equal_those_of_plain_cosines():
         assert np.allclose(cosines[scorer.ids[near]], similarity, atol=1e-5)
 
 
+def test_vectors_of_many_texts_equal_those_of_single_texts():
+    strength = {b"odd": 0.5, b"odd*": 0, b"stra*": 0.1, "straß".encode(): 1, b"plain": 0.2}
+    terms = toxicity.hashes(strength)
+    order = np.argsort(terms)
+    terms = terms[order]
+    vectors = toxicity.Vectors(terms, np.array(list(strength.values()))[order], np.arange(1.0, 6.0))
+    texts = ["odd ODD", None, "", "Straß-odd, plain", "unknown words", "odd"]
+    read = vectors.read(texts)
+    for text, (held, weights) in zip(texts, vectors.weigh(read), strict=True):
+        alone, same = vectors.vector(text)
+        assert held.tolist() == alone.tolist() and weights.tolist() == same.tolist()
+    assert vectors.telling(read) == [["odd"], [], [], ["odd", "straß"], [], ["odd"]]
+
+
 def test_mixing_meets_targets_and_handles_odd_rows(spark):
     rng = random.Random(7)
     rows = [(i, "w " * rng.randint(5, 60), "big" if i % 3 else rng.choice("abc"), rng.choice(["en", "en", "de", None]), "x") for i in range(3000)]
