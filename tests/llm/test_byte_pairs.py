@@ -7,6 +7,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.llm import byte_pairs
@@ -49,3 +50,18 @@ def test_no_texts(spark, encoder):
     docs = spark.createDataFrame([], "text string")
     encoder.learn(docs)
     assert docs.select(encoder.encode(F.col("text"))).collect() == []
+
+
+def test_release_gives_constants_back_and_keeps_built_rows(spark):
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b"abab": 257}
+    encoder = byte_pairs.ByteEncoder(spark, ranks)
+    docs = spark.createDataFrame([("ababab",)], "text string")
+    encoder.learn(docs)
+    names = list(encoder.variables)
+    rows = docs.select(encoder.encode(F.col("text")).alias("ids")).select("ids", encoder.decode(F.col("ids")).alias("back"))
+    encoder.release()
+    assert [tuple(row) for row in rows.collect()] == [([257, 256], b"ababab")]
+    assert names
+    for name in names:
+        with pytest.raises(AnalysisException):
+            spark.sql(f"SELECT {name}")
